@@ -46,7 +46,7 @@ def primary_user() -> str:
 
 def id_list() -> str:
     parts = ", ".join(f"CASE WHEN {c} IS NOT NULL AND {c} <> '' THEN '{p}' || {c} END" for c, p in ID_COLUMNS)
-    return f"list_filter([{parts}], x -> x IS NOT NULL)"
+    return f"list_filter([{parts}], lambda x: x IS NOT NULL)"
 
 
 def money(price: str, cond: str) -> str:
