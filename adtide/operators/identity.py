@@ -13,8 +13,8 @@ which converge in a logarithmic number of rounds. Each round is a handful of
 aggregations and joins on DataFrames; per-node minima come from ``groupBy``
 and joins, never from windows, so a placeholder ID linked to a third of all
 devices is aggregated map-side and its skewed join is split by adaptive
-execution. Each round's edges are checkpointed to the cluster's checkpoint
-folder, which cuts lineage and lets a lost executor resume from the last round.
+execution. Each round's edges are written to the cluster's checkpoint folder,
+which cuts lineage and lets a lost executor resume from the last round.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adtide.functions.text import not_blank
 from adtide.schema import ID_COLUMNS
-from adtide.session import checkpoint_root
+from adtide.session import materialize
 
 MAX_ROUNDS = 64
 
@@ -66,7 +66,7 @@ def identity_edges(log: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df, "components-round")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -99,8 +99,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     Raises instead of returning a partial answer if ``max_rounds`` is reached.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     vertices = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id"))).distinct()
     e = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).where(
         F.col("u") != F.col("v")).distinct()

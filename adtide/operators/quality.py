@@ -9,23 +9,35 @@ from pyspark.sql import types as T
 from adtide.functions.text import is_blank
 
 
+def _value_text(field: T.StructField):
+    """A text form that is equal exactly when the values are equal as Spark compares them."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return c
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        # -0.0 equals 0.0 and NaN equals NaN in Spark's grouping; give them one text each.
+        return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: null count, blank (string) or zero (number) count, distinct non-null values.
 
-    All counts come from a single aggregation; the exact distinct counts are
-    planned by Spark as one expand-and-aggregate over the scan.
+    Each row is unpivoted to ``(column, value, flags)`` in one pass; a partial
+    aggregation on ``(column, value)`` keeps the shuffle to the distinct values
+    per task, and a second aggregation per column sums the counts.
     """
-    aggs, names = [], []
-    for k, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            blank = c.isNotNull() & is_blank(c)
-        else:
-            blank = c == 0
-        aggs += [F.count_if(c.isNull()).alias(f"n{k}"), F.count_if(blank).alias(f"b{k}"),
-                 F.count_distinct(c).alias(f"d{k}")]
-        names.append(field.name)
-    totals = df.agg(*aggs)
-    stack = ", ".join(f"'{n}', n{k}, b{k}, d{k}" for k, n in enumerate(names))
-    return totals.selectExpr(
-        f"stack({len(names)}, {stack}) as (column_name, null_count, blank_count, distinct_count)")
+    fields = df.schema.fields
+    entries = []
+    for f in fields:
+        c = F.col(f.name)
+        blank = (c.isNotNull() & is_blank(c)) if isinstance(f.dataType, T.StringType) else F.coalesce(c == 0, F.lit(False))
+        entries.append(F.struct(F.lit(f.name).alias("column_name"), _value_text(f).alias("value"),
+                                blank.alias("blank")))
+    cells = df.select(F.inline(F.array(*entries)))
+    per_value = cells.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("blank").alias("b"))
+    return per_value.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_count"),
+        F.sum("b").cast("long").alias("blank_count"),
+        F.count("value").alias("distinct_count"))

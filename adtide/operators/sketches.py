@@ -1,7 +1,8 @@
 """Cheap approximate answers for large logs: distinct users, price quantiles, heavy hitters.
 
 - Distinct counts use HyperLogLog++ (``approx_count_distinct``) with 1% relative
-  standard error, merged map-side like any aggregate.
+  standard error, merged map-side like any aggregate; small groups, where one
+  register collision would be a large relative error, are recounted exactly.
 - Quantiles use Spark's Greenwald-Khanna based ``percentile_approx`` with rank
   error at most ``n / accuracy``.
 - Heavy hitters use Misra-Gries summaries of ``k`` counters built per task over
@@ -18,13 +19,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtide.session import materialize
+
 HLL_RELATIVE_SD = 0.01
+# Groups estimated below this many distinct values are recounted exactly.
+EXACT_BELOW = 2048
+
 
+def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str = "users",
+                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct ``value`` per group of ``keys`` (null keys are groups), as double.
 
-def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str = "users") -> DataFrame:
-    """Estimated distinct ``value`` per group of ``keys``, as double."""
-    return df.groupBy(*keys).agg(
-        F.approx_count_distinct(value, rsd=HLL_RELATIVE_SD).cast("double").alias(out))
+    Every group gets a HyperLogLog++ estimate. In a small group one register
+    collision is a large relative error, so groups estimated below
+    ``exact_below`` are recounted exactly; that recount reads only small
+    groups' rows, at most ``exact_below`` distinct values each.
+    """
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd=HLL_RELATIVE_SD).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
+    exact = (df.join(small, cond, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
+             .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact"))
+    joined = est.join(exact, [est[k].eqNullSafe(exact[f"_x_{k}"]) for k in keys], "left")
+    return joined.select(*[est[k] for k in keys], F.coalesce("_exact", "_est").cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float],
@@ -65,7 +82,7 @@ def heavy_hitters(items: DataFrame, column: str, share: float, k: int = 1000) ->
         _misra_gries(k), "item string, count long, total long")
     # Summaries hold at most k + 1 rows per task; keep them so the total and the
     # estimates come from one pass over the items.
-    summaries = summaries.checkpoint(eager=True)
+    summaries = materialize(summaries, "heavy-hitter-summaries")
     grand_total = summaries.agg(F.sum("total")).first()[0] or 0
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("est"))
     keep = merged.where(F.col("est") >= F.lit((share - err) * grand_total))

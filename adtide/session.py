@@ -32,3 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Writes ``df`` as a Parquet table under the checkpoint folder and reads it back.
+
+    Cuts lineage like ``DataFrame.checkpoint()`` but computes the data once:
+    an eager checkpoint runs the plan for its count and again for the write.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
