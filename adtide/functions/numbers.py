@@ -44,4 +44,5 @@ def lenient_double(c: Column) -> Column:
 def read_coordinate(c: Column) -> Column:
     """A coordinate string as a finite double, or null when unreadable."""
     v = F.when(c.rlike(COORDINATE_PATTERN), c.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < float("inf")), v)
+    # NaN compares above infinity in Spark, so one test drops both.
+    return F.when(F.abs(v) < F.lit(float("inf")), v)

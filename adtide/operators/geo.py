@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adtide.functions.geohash import geohash
+from adtide.functions.geohash import with_geohash
 from adtide.functions.numbers import read_coordinate
 from adtide.functions.text import is_blank
 from adtide.schema import BOX_LAT, BOX_LONG
@@ -34,7 +34,7 @@ def distinct_coordinates(log: DataFrame) -> DataFrame:
 
 def coordinate_geohash(coords: DataFrame) -> DataFrame:
     """Adds each coordinate pair's 8-character cell."""
-    return coords.withColumn("geohash", geohash(read_coordinate(F.col("lat")), read_coordinate(F.col("long"))))
+    return with_geohash(coords, read_coordinate(F.col("lat")), read_coordinate(F.col("long")))
 
 
 def extract_business_area(responses: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def invalid_coordinate_summary(log: DataFrame) -> DataFrame:
 
 def event_cells(log: DataFrame) -> DataFrame:
     """Adds ``geohash``, the cell of each row's coordinates (null when unreadable or out of range)."""
-    return log.withColumn("geohash", geohash(read_coordinate(F.col("lat")), read_coordinate(F.col("long"))))
+    return with_geohash(log, read_coordinate(F.col("lat")), read_coordinate(F.col("long")))
 
 
 def busiest_cells(log: DataFrame, n: int = 100) -> DataFrame:

@@ -25,7 +25,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtide.functions.geohash import geohash
+from adtide.functions.geohash import with_geohash
 from adtide.functions.numbers import read_coordinate
 from adtide.functions.text import not_blank
 from adtide.schema import (
@@ -123,8 +123,8 @@ def business_area_tagger(areas: DataFrame) -> Tagger:
          .select(F.col("geohash").alias("_tag_geohash"), F.col("business_area").alias("_tag_area")))
 
     def tagger(log: DataFrame) -> tuple[DataFrame, Column]:
-        cell = geohash(read_coordinate(F.col("lat")), read_coordinate(F.col("long")))
-        joined = log.withColumn("_tag_cell", cell).join(a, F.col("_tag_cell") == a["_tag_geohash"], "left")
+        celled = with_geohash(log, read_coordinate(F.col("lat")), read_coordinate(F.col("long")), "_tag_cell")
+        joined = celled.join(a, F.col("_tag_cell") == a["_tag_geohash"], "left")
         return joined, F.array_compact(F.array(F.col("_tag_area")))
     return tagger
 
