@@ -82,3 +82,26 @@ def kpi_input_columns() -> list[str]:
     """Log columns the KPIs read, for early projection."""
     return ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin", "adorderid",
             "winprice", "adpayment"]
+
+
+def kpi_partial_aggs(rules: str = "standard") -> list[Column]:
+    """KPIs in mergeable form: the seven counts and the exact decimal price sums (not yet divided).
+
+    Aggregating by a fine key with these, joining side tables on the small
+    result and finishing with :func:`kpi_merge_aggs` gives the same report as
+    :func:`kpi_aggs` on the joined log, without joining the log itself.
+    """
+    conds = kpi_conditions(rules)
+    win = billable_win()
+    return [F.count_if(conds[name]).alias(name) for name in KPI_COUNT_COLUMNS] + [
+        F.sum(F.when(win, F.col("winprice").try_cast("decimal(28,6)"))).alias("_consume_dec"),
+        F.sum(F.when(win, F.col("adpayment").try_cast("decimal(28,6)"))).alias("_cost_dec"),
+    ]
+
+
+def kpi_merge_aggs() -> list[Column]:
+    """Finishes :func:`kpi_partial_aggs` rows into the nine KPI columns."""
+    return [F.sum(name).cast("long").alias(name) for name in KPI_COUNT_COLUMNS] + [
+        (F.coalesce(F.sum("_consume_dec"), F.lit(0)).cast("double") / F.lit(1000.0)).alias("dsp_consume"),
+        (F.coalesce(F.sum("_cost_dec"), F.lit(0)).cast("double") / F.lit(1000.0)).alias("dsp_cost"),
+    ]

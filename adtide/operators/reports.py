@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adtide.functions.kpi import KPI_COLUMNS, kpi_aggs, kpi_conditions, money_sum, billable_win
+from adtide.functions.kpi import (
+    KPI_COLUMNS, billable_win, kpi_aggs, kpi_conditions, kpi_merge_aggs, kpi_partial_aggs,
+)
 from adtide.functions.text import not_blank
 from adtide.functions.time import request_hour
 from adtide.schema import CLIENT_LABELS, DEVICE_TYPE_LABELS, OTHER_LABEL, UNKNOWN_APP
@@ -74,14 +76,16 @@ def with_app_name(log: DataFrame, apps: DataFrame, unknown: str = UNKNOWN_APP) -
 
 
 def app_report(log: DataFrame, apps: DataFrame) -> DataFrame:
-    """Cumulative KPIs per app name, blank names filled from the dictionary."""
-    named = with_app_name(log.select("appid", "appname", *_kpi_cols()), apps)
-    return kpi_report(named, [F.col("app_name").alias("appname")], "cumulative")
+    """Cumulative KPIs per app name, blank names filled from the dictionary.
 
-
-def _kpi_cols() -> list[str]:
-    from adtide.functions.kpi import kpi_input_columns
-    return kpi_input_columns()
+    The log is first reduced to one row per (app ID, app name) with mergeable
+    partial KPIs; only those rows meet the dictionary, and a second aggregation
+    merges them by resolved name. The join input is the number of distinct
+    apps, not the number of events, and a hot app costs one row per task.
+    """
+    partial = log.groupBy("appid", "appname").agg(*kpi_partial_aggs("cumulative"))
+    named = with_app_name(partial, apps)
+    return named.groupBy(F.col("app_name").alias("appname")).agg(*kpi_merge_aggs())
 
 
 def hourly_report(log: DataFrame) -> DataFrame:
@@ -153,13 +157,19 @@ def hourly_request_moving_avg(log: DataFrame) -> DataFrame:
 
 
 def top_apps_by_spend(log: DataFrame, apps: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` app names with the most spend; ties by name. A top-n report by design."""
-    cols = ["appid", "appname", "iseffective", "isbilling", "iswin", "adorderid", "winprice"]
-    named = with_app_name(log.select(*cols), apps)
+    """The ``n`` app names with the most spend; ties by name. A top-n report by design.
+
+    Spend is pre-aggregated per (app ID, app name) before the dictionary join,
+    as in :func:`app_report`.
+    """
     win = billable_win()
-    r = named.groupBy(F.col("app_name").alias("appname")).agg(
-        money_sum("winprice", win).alias("dsp_consume"),
+    partial = log.groupBy("appid", "appname").agg(
+        F.sum(F.when(win, F.col("winprice").try_cast("decimal(28,6)"))).alias("_consume_dec"),
         F.count_if(win & (F.coalesce(F.col("adorderid"), F.lit(0)) != 0)).alias("success_bid"))
+    named = with_app_name(partial, apps)
+    r = named.groupBy(F.col("app_name").alias("appname")).agg(
+        (F.coalesce(F.sum("_consume_dec"), F.lit(0)).cast("double") / F.lit(1000.0)).alias("dsp_consume"),
+        F.sum("success_bid").cast("long").alias("success_bid"))
     top = r.orderBy(F.col("dsp_consume").desc(), F.col("appname").asc()).limit(n)
     w = Window.orderBy(F.col("dsp_consume").desc(), F.col("appname").asc())
     return top.select(F.row_number().over(w).cast("int").alias("spend_rank"), "appname", "dsp_consume",

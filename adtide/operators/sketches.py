@@ -1,8 +1,8 @@
 """Cheap approximate answers for large logs: distinct users, price quantiles, heavy hitters.
 
-- Distinct counts use HyperLogLog++ (``approx_count_distinct``) with 1% relative
-  standard error, merged map-side like any aggregate; small groups, where one
-  register collision would be a large relative error, are recounted exactly.
+- Distinct counts use mergeable HLL sketches (``hll_sketch_agg``): exact while a
+  group is small, about 0.8% relative standard error beyond. Sketches can be
+  built per fine key, joined to side tables and unioned by a coarser key.
 - Quantiles use Spark's Greenwald-Khanna based ``percentile_approx`` with rank
   error at most ``n / accuracy``.
 - Heavy hitters use Misra-Gries summaries of ``k`` counters built per task over
@@ -21,27 +21,25 @@ from pyspark.sql import functions as F
 
 from adtide.session import materialize
 
-HLL_RELATIVE_SD = 0.01
-# Groups estimated below this many distinct values are recounted exactly.
-EXACT_BELOW = 2048
+# HLL sketches with 2^14 buckets: about 0.8% relative standard error; small groups stay exact.
+HLL_LG_K = 14
 
 
-def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str = "users",
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct ``value`` per group of ``keys`` (null keys are groups), as double.
+def distinct_sketches(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One mergeable HLL sketch of ``value`` per group of ``keys`` (column ``sketch``)."""
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(value, HLL_LG_K).alias("sketch"))
 
-    Every group gets a HyperLogLog++ estimate. In a small group one register
-    collision is a large relative error, so groups estimated below
-    ``exact_below`` are recounted exactly; that recount reads only small
-    groups' rows, at most ``exact_below`` distinct values each.
-    """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd=HLL_RELATIVE_SD).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
-    exact = (df.join(small, cond, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-             .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact"))
-    joined = est.join(exact, [est[k].eqNullSafe(exact[f"_x_{k}"]) for k in keys], "left")
-    return joined.select(*[est[k] for k in keys], F.coalesce("_exact", "_est").cast("double").alias(out))
+
+def merge_sketches(sketches: DataFrame, keys: list[str], out: str = "users") -> DataFrame:
+    """Unions sketches per group of ``keys`` and returns the distinct-count estimate as double."""
+    merged = sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(*keys, F.hll_sketch_estimate("sketch").cast("double").alias(out))
+
+
+def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str = "users") -> DataFrame:
+    """Estimated distinct ``value`` per group of ``keys`` (null keys are groups), as double."""
+    return distinct_sketches(df, keys, value).select(
+        *keys, F.hll_sketch_estimate("sketch").cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: list[float],

@@ -92,12 +92,16 @@ FROM ad_log WHERE {q.WIN} GROUP BY ALL
 
 
 def approx_users_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct device users per app name (HyperLogLog++)."""
+    """Estimated distinct device users per app name.
+
+    Sketches are built per (app ID, app name), named through the dictionary on
+    that small result, and unioned per resolved name.
+    """
     apps = app_dictionary(read_table(spark, tables_dir, "app_dict_lines"))
     users = with_primary_user(read_ad_log(spark, tables_dir))
-    named = with_app_name(users.select("user_id", "appid", "appname"), apps)
-    return S.approx_distinct(named.withColumnRenamed("appname", "_raw_name").withColumnRenamed("app_name", "appname"),
-                             ["appname"], "user_id")
+    sketches = S.distinct_sketches(users, ["appid", "appname"], "user_id")
+    named = with_app_name(sketches, apps).drop("appname").withColumnRenamed("app_name", "appname")
+    return S.merge_sketches(named, ["appname"])
 
 
 def approx_reach_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
