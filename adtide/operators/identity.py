@@ -50,8 +50,12 @@ def identified_events(log: DataFrame) -> DataFrame:
 
 
 def with_primary_user(log: DataFrame) -> DataFrame:
-    """Rows that have a primary user ID, with it as ``user_id``."""
-    return log.withColumn("user_id", primary_user_id()).where(F.col("user_id").isNotNull())
+    """Rows that have a primary user ID, with it as ``user_id``.
+
+    The cheap "some ID column is non-empty" test runs first and reaches the
+    Parquet scan as a pushed filter; the blank test then runs on fewer rows.
+    """
+    return identified_events(log).withColumn("user_id", primary_user_id()).where(F.col("user_id").isNotNull())
 
 
 def primary_user_event_counts(log: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def primary_user_event_counts(log: DataFrame) -> DataFrame:
 
 def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct links ``(src, dst)`` from each row's first ID to each of its IDs, itself included."""
-    ids = log.select(id_list().alias("ids")).where(F.size("ids") > 0)
+    ids = identified_events(log).select(id_list().alias("ids")).where(F.size("ids") > 0)
     return ids.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
