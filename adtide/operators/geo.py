@@ -37,6 +37,16 @@ def coordinate_geohash(coords: DataFrame) -> DataFrame:
     return with_geohash(coords, read_coordinate(F.col("lat")), read_coordinate(F.col("long")))
 
 
+def assign_geohash(df: DataFrame, precision: int = 8, lat: str = "lat", lon: str = "long") -> DataFrame:
+    """Adds ``geohash``: the cell of the row's coordinate strings (null when unreadable or out of range)."""
+    return with_geohash(df, read_coordinate(F.col(lat)), read_coordinate(F.col(lon)), "geohash", precision)
+
+
+def extract_business_areas(responses: DataFrame) -> DataFrame:
+    """Alias of :func:`extract_business_area`."""
+    return extract_business_area(responses)
+
+
 def extract_business_area(responses: DataFrame) -> DataFrame:
     """Area string per stored geocoder response (repeats kept).
 

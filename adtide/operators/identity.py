@@ -19,7 +19,7 @@ which cuts lineage and lets a lost executor resume from the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtide.functions.text import not_blank
@@ -117,6 +117,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def resolve_identities(edges: DataFrame) -> DataFrame:
+    """``(id, unified_id)`` for ``(src, dst)`` identity links."""
+    return connected_components(edges)
+
+
 def identity_components(log: DataFrame) -> DataFrame:
     """Unified identity of every ID seen in the log."""
     return connected_components(identity_edges(log))

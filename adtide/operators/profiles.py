@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adtide.operators.identity import id_list, with_primary_user
-from adtide.operators.tags import Tagger, event_tags, tag_array
+from adtide.operators.identity import identity_components
+from adtide.operators.tags import Tagger, business_area_tagger, event_tags, standard_taggers, stop_characters, tag_array
 
 
 def device_user_profiles(log: DataFrame, taggers: list[Tagger]) -> DataFrame:
@@ -40,6 +41,17 @@ def unified_user_profiles(log: DataFrame, taggers: list[Tagger], components: Dat
     return mapped.groupBy("unified_id", "tag").agg(F.sum("weight").alias("weight"))
 
 
+def user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Device profiles from the six standard taggers (no business areas)."""
+    return device_user_profiles(log, standard_taggers(apps, stop_characters(stop_words)))
+
+
+def unified_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame, areas: DataFrame) -> DataFrame:
+    """Identity profiles from all seven taggers, identities resolved over the same log."""
+    taggers = standard_taggers(apps, stop_characters(stop_words)) + [business_area_tagger(areas)]
+    return unified_user_profiles(log, taggers, identity_components(log))
+
+
 def pack_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     """One row per key: ``tags`` as ``tag,weight`` pairs joined by ``;`` in binary tag order,
     and ``tag_weights`` with the same pairs typed. Nothing is escaped, so tags containing

@@ -34,6 +34,11 @@ def location_report(log: DataFrame, rules: str = "standard") -> DataFrame:
     return kpi_report(log, ["provincename", "cityname"], rules)
 
 
+def location_report_cumulative(log: DataFrame) -> DataFrame:
+    """Cumulative KPIs per province and city."""
+    return kpi_report(log, ["provincename", "cityname"], "cumulative")
+
+
 def isp_report(log: DataFrame) -> DataFrame:
     return kpi_report(log, ["ispname"])
 

@@ -178,3 +178,37 @@ def keyword_word_tags(log: DataFrame, stop_words: DataFrame, keys: list[str] | N
                        F.lit(1).cast("long").alias("weight"))
 
 
+
+
+def keyword_tags(log: DataFrame, stop_words: DataFrame, mode: str = "char",
+                 keys: list[str] | None = None) -> DataFrame:
+    """Keyword tag rows: ``char`` deletes stop characters from items, ``word`` drops whole stop words."""
+    if mode == "char":
+        return event_tags(log, [keyword_char_tagger(stop_characters(stop_words))], keys)
+    if mode == "word":
+        return keyword_word_tags(log, stop_words, keys)
+    raise ValueError(f"unknown keyword mode {mode!r}; expected 'char' or 'word'")
+
+
+def ad_space_tags(log: DataFrame) -> DataFrame:
+    return event_tags(log, [ad_space_tagger])
+
+
+def app_tags(log: DataFrame, apps: DataFrame) -> DataFrame:
+    return event_tags(log, [app_tagger(apps)])
+
+
+def channel_tags(log: DataFrame) -> DataFrame:
+    return event_tags(log, [channel_tagger])
+
+
+def device_tags(log: DataFrame) -> DataFrame:
+    return event_tags(log, [device_tagger])
+
+
+def location_tags(log: DataFrame) -> DataFrame:
+    return event_tags(log, [location_tagger])
+
+
+def business_area_tags(log: DataFrame, areas: DataFrame) -> DataFrame:
+    return event_tags(log, [business_area_tagger(areas)])

@@ -8,10 +8,7 @@ the report rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from adtide.functions.kpi import KPI_COLUMNS
-from adtide.functions.time import request_hour
 from adtide.operators import geo, reports
 from adtide.plans import sqlparts as q
 from adtide.sources.dictionaries import app_dictionary

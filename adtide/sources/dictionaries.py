@@ -54,6 +54,11 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("word"))
 
 
+def read_app_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """``(appid, appname)`` from dictionary text files, the later line winning."""
+    return app_dictionary(read_app_dictionary_lines(spark, path))
+
+
 def stop_word_set(words: DataFrame) -> DataFrame:
     """The distinct entries, exactly as written."""
     return words.select("word").distinct()
