@@ -248,3 +248,19 @@ JOIN business_areas a ON l.cell = a.geohash
 WHERE {q.not_blank('a.business_area')}
 GROUP BY a.business_area
 """
+
+
+def network_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard KPIs per network type name (exact strings, null a group of its own)."""
+    return reports.kpi_report(read_ad_log(spark, tables_dir), ["networkmannername"])
+
+
+NETWORK_KPI_REPORT_SQL = f"SELECT networkmannername, {q.kpis()} FROM ad_log GROUP BY ALL"
+
+
+def ad_space_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard KPIs per ad-space type code and name."""
+    return reports.kpi_report(read_ad_log(spark, tables_dir), ["adspacetype", "adspacetypename"])
+
+
+AD_SPACE_KPI_REPORT_SQL = f"SELECT adspacetype, adspacetypename, {q.kpis()} FROM ad_log GROUP BY ALL"

@@ -23,6 +23,8 @@ CASES = [
     (R.hourly_request_moving_avg, R.HOURLY_REQUEST_MOVING_AVG_SQL),
     (R.top_apps_by_spend, R.TOP_APPS_BY_SPEND_SQL),
     (R.business_area_kpi_report, R.BUSINESS_AREA_KPI_REPORT_SQL),
+    (R.network_kpi_report, R.NETWORK_KPI_REPORT_SQL),
+    (R.ad_space_kpi_report, R.AD_SPACE_KPI_REPORT_SQL),
 ]
 
 
