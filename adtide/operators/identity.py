@@ -103,8 +103,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     Raises instead of returning a partial answer if ``max_rounds`` is reached.
     """
-    vertices = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id"))).distinct()
-    e = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).where(
+    links = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "components-input")
+    vertices = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
+    e = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(
         F.col("u") != F.col("v")).distinct()
     e = _checkpoint(e)
     for _ in range(max_rounds):
