@@ -25,18 +25,22 @@ def _tag(spark: SparkSession, tables_dir: str, taggers: list) -> DataFrame:
 
 
 def ad_space_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad-space type code and name tags of every event."""
     return _tag(spark, tables_dir, [T.ad_space_tagger])
 
 
 def app_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App name tags of every event, blank names filled from the dictionary."""
     return _tag(spark, tables_dir, [T.app_tagger(_apps(spark, tables_dir))])
 
 
 def channel_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel tag of every event."""
     return _tag(spark, tables_dir, [T.channel_tagger])
 
 
 def device_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OS, network and carrier code tags of every event."""
     return _tag(spark, tables_dir, [T.device_tagger])
 
 
@@ -51,10 +55,12 @@ def keyword_tags_word(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province and city tags of every event."""
     return _tag(spark, tables_dir, [T.location_tagger])
 
 
 def business_area_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business-area tag of every event whose map cell has a stored area."""
     return _tag(spark, tables_dir, [T.business_area_tagger(read_table(spark, tables_dir, "business_areas"))])
 
 
