@@ -78,7 +78,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
     out = both.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    # At most one output per input edge; the small-star step that follows removes repeats.
+    return out.where(F.col("u") != F.col("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
