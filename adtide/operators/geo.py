@@ -21,15 +21,20 @@ RESPONSE_SCHEMA = "status int, result struct<business:string, pois:array<struct<
 JSONP_PREFIX = "renderReverse&&renderReverse("
 
 
-def in_box(lat_d, lon_d):
-    return lon_d.between(*BOX_LONG) & lat_d.between(*BOX_LAT)
+SERVICE_BOX = (BOX_LAT, BOX_LONG)
 
 
-def distinct_coordinates(log: DataFrame) -> DataFrame:
-    """Distinct ``(lat, long)`` strings inside the service box; ``39.9`` and ``39.90`` stay apart."""
+def in_box(lat_d, lon_d, box=SERVICE_BOX):
+    """Inclusive box test on numeric coordinates; ``box`` is ((lat_min, lat_max), (long_min, long_max))."""
+    (lat_lo, lat_hi), (lon_lo, lon_hi) = box
+    return lon_d.between(lon_lo, lon_hi) & lat_d.between(lat_lo, lat_hi)
+
+
+def distinct_coordinates(log: DataFrame, box=SERVICE_BOX) -> DataFrame:
+    """Distinct ``(lat, long)`` strings inside ``box``; ``39.9`` and ``39.90`` stay apart."""
     pairs = log.select("lat", "long").distinct()
     lat_d, lon_d = read_coordinate(F.col("lat")), read_coordinate(F.col("long"))
-    return pairs.where(F.coalesce(in_box(lat_d, lon_d), F.lit(False)))
+    return pairs.where(F.coalesce(in_box(lat_d, lon_d, box), F.lit(False)))
 
 
 def coordinate_geohash(coords: DataFrame) -> DataFrame:
