@@ -20,10 +20,11 @@ def request_time(c: Column) -> Column:
 
 def request_day(c: Column) -> Column:
     """The UTC calendar date of a request date string, or null."""
-    return F.when(request_time(c).isNotNull(), F.to_date(F.substring(c, 1, 10)))
+    secs = F.unix_seconds(request_time(c))
+    return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
 
 
 def request_hour(c: Column) -> Column:
     """The request time truncated to its UTC clock hour, or null."""
-    hour_text = F.concat(F.substring(c, 1, 13), F.lit(":00:00+0000"))
-    return F.when(request_time(c).isNotNull(), F.try_to_timestamp(hour_text, F.lit(_FMT)))
+    secs = F.unix_seconds(request_time(c))
+    return F.timestamp_seconds(F.floor(secs / F.lit(3600)) * F.lit(3600))
