@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtide.functions.time import request_time
 from adtide.operators import identity as I
 from adtide.plans import sqlparts as q
 from adtide.schema import ID_COLUMNS
@@ -97,14 +98,16 @@ ID_NAMESPACE_COOCCURRENCE_SQL = " UNION ALL ".join(
 
 def identity_components_incremental(spark: SparkSession, tables_dir: str, store_path: str | None = None,
                                     split_date: str = INCREMENTAL_SPLIT_DATE) -> DataFrame:
-    """Resolves the log rows dated before ``split_date``, stores the mapping, then folds in the rest.
+    """Resolves the log rows validly dated before ``split_date``, stores the mapping, then folds in the rest.
 
     The stored mapping lives at ``store_path`` (a new folder under the
     checkpoint folder when not given); the final mapping is written beside it
     and returned.
     """
     log = read_ad_log(spark, tables_dir)
-    early = F.coalesce(F.col("requestdate") < F.lit(split_date), F.lit(False))
+    # Only well-formed dates can be early; empty and malformed ones go with the later rows.
+    early = F.coalesce(request_time(F.col("requestdate")).isNotNull() & (F.col("requestdate") < F.lit(split_date)),
+                       F.lit(False))
     base = store_path or scratch_path(spark, "identity-mapping")
     first = I.identity_components(log.where(early))
     first.write.mode("errorifexists").parquet(f"{base}/v1")
