@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adtide.functions.text import not_blank
 from adtide.schema import ID_COLUMNS
-from adtide.session import materialize
+from adtide.session import materialize, remove_scratch, write_scratch
 
 MAX_ROUNDS = 64
 
@@ -69,8 +69,9 @@ def identity_edges(log: DataFrame) -> DataFrame:
     return ids.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return materialize(df, "components-round")
+def _write_round(df: DataFrame) -> tuple[DataFrame, str]:
+    path = write_scratch(df, "components-round")
+    return df.sparkSession.read.parquet(path), path
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -108,14 +109,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     vertices = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
     e = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(
         F.col("u") != F.col("v")).distinct()
-    e = _checkpoint(e)
+    spark = edges.sparkSession
+    e, e_path = _write_round(e)
     for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(e)))
-        if _same_edges(e.withColumn("_in_a", F.lit(True)), nxt):
+        nxt, nxt_path = _write_round(_small_star(_large_star(e)))
+        converged = _same_edges(e.withColumn("_in_a", F.lit(True)), nxt)
+        # The previous round's table is no longer read by anything.
+        remove_scratch(spark, e_path)
+        if converged:
             labels = nxt.groupBy("u").agg(F.min("v").alias("unified_id"))
             return (vertices.join(labels.withColumnRenamed("u", "id"), "id", "left")
                     .select("id", F.coalesce("unified_id", "id").alias("unified_id")))
-        e = nxt
+        e, e_path = nxt, nxt_path
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

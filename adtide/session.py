@@ -34,13 +34,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def write_scratch(df, name: str) -> str:
+    """Writes ``df`` as a Parquet table in a new folder under the checkpoint folder; returns the path."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def materialize(df, name: str):
     """Writes ``df`` as a Parquet table under the checkpoint folder and reads it back.
 
     Cuts lineage like ``DataFrame.checkpoint()`` but computes the data once:
     an eager checkpoint runs the plan for its count and again for the write.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_scratch(df, name))
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this run created with :func:`write_scratch` once nothing reads it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
