@@ -67,3 +67,26 @@ def test_watermarked_hours_are_final_and_complete(spark, sf001, log_parts):
     for r in got.collect():
         # An emitted hour never holds more than the whole log has for it.
         assert r.primeval_req <= full[r.hour].primeval_req
+
+
+def test_watermark_drops_rows_arriving_after_their_hour_closed(spark, sf001):
+    from tests.test_golden import make_log
+    src = tempfile.mkdtemp(prefix="adtide-late-src-")
+    work = tempfile.mkdtemp(prefix="adtide-late-work-")
+    req = {"requestmode": 1, "processnode": 1}
+    # Made-up arrivals: two requests in hour 09, then one at 12:30 that moves the
+    # watermark (2 h delay) past 10:00, then a late request stamped 09:40.
+    batches = [
+        [dict(req, requestdate="2026-11-03 09:05:00"), dict(req, requestdate="2026-11-03 09:20:00")],
+        [dict(req, requestdate="2026-11-03 12:30:00")],
+        [dict(req, requestdate="2026-11-03 09:40:00"), dict(req, requestdate="2026-11-03 12:40:00")],
+    ]
+    for i, rows in enumerate(batches):
+        stage = tempfile.mkdtemp(prefix="adtide-late-stage-")
+        make_log(spark, rows).coalesce(1).write.parquet(f"{stage}/b")
+        for f in glob.glob(f"{stage}/b/part-*.parquet"):
+            shutil.copy(f, f"{src}/batch{i}.parquet")
+        S.streaming_hourly_kpis_watermarked(spark, sf001, work_dir=work, source=src, max_files=1)
+    got = {r.hour.strftime("%H"): r.primeval_req for r in
+           S.streaming_hourly_kpis_watermarked(spark, sf001, work_dir=work, source=src, max_files=1).collect()}
+    assert got == {"09": 2}
