@@ -2,10 +2,10 @@
 
 from adtide.functions.text import is_blank, not_blank
 from adtide.functions.numbers import lenient_int, lenient_double, read_coordinate
-from adtide.functions.geohash import geohash
+from adtide.functions.geohash import geohash, with_geohash
 from adtide.functions.time import request_time, request_day, request_hour
 
 __all__ = [
-    "is_blank", "not_blank", "lenient_int", "lenient_double", "read_coordinate", "geohash",
+    "is_blank", "not_blank", "lenient_int", "lenient_double", "read_coordinate", "geohash", "with_geohash",
     "request_time", "request_day", "request_hour",
 ]

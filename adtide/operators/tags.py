@@ -75,16 +75,20 @@ def location_tagger(log: DataFrame) -> tuple[DataFrame, Column]:
     return log, F.array_compact(F.array(prov, city))
 
 
-def spread_key(key: Column, needed: Column) -> Column:
+SPREAD_COLUMNS = ("sessionid", "requestdate", "lat", "long")
+
+
+def spread_key(log: DataFrame, key: Column, needed: Column) -> Column:
     """Join key that is ``key`` where a lookup is needed and a per-row value elsewhere.
 
     Rows that do not use the lookup would otherwise share one key (null, or a
     common value such as '') and land in one task of a shuffled join. Their
-    stand-in starts with U+0000, which no looked-up key in the log's tables
-    carries; and even a match would be ignored, since those rows never read the
-    looked-up value.
+    stand-in is a hash of the row (deterministic, so a retried task sends rows
+    to the same place) behind U+0000, which no looked-up key carries; even a
+    match would be ignored, since those rows never read the looked-up value.
     """
-    filler = F.concat(F.lit("\u0000"), F.xxhash64("sessionid", "requestdate", "lat", "long").cast("string"))
+    cols = [c for c in SPREAD_COLUMNS if c in log.columns] or log.columns
+    filler = F.concat(F.lit("\u0000"), F.xxhash64(*cols).cast("string"))
     return F.when(needed, key).otherwise(filler)
 
 
@@ -94,7 +98,7 @@ def app_tagger(apps: DataFrame) -> Tagger:
 
     def tagger(log: DataFrame) -> tuple[DataFrame, Column]:
         needed = ~not_blank("appname") & not_blank("appid")
-        keyed = log.withColumn("_tag_app_key", spread_key(F.col("appid"), needed))
+        keyed = log.withColumn("_tag_app_key", spread_key(log, F.col("appid"), needed))
         joined = keyed.join(d, keyed["_tag_app_key"] == d["_tag_appid"], "left")
         tag = (F.when(not_blank("appname"), F.concat(F.lit("APP"), F.col("appname")))
                .when(not_blank("appid"),
@@ -139,7 +143,7 @@ def business_area_tagger(areas: DataFrame) -> Tagger:
 
     def tagger(log: DataFrame) -> tuple[DataFrame, Column]:
         celled = with_geohash(log, read_coordinate(F.col("lat")), read_coordinate(F.col("long")), "_tag_cell")
-        keyed = celled.withColumn("_tag_cell_key", spread_key(F.col("_tag_cell"), F.col("_tag_cell").isNotNull()))
+        keyed = celled.withColumn("_tag_cell_key", spread_key(log, F.col("_tag_cell"), F.col("_tag_cell").isNotNull()))
         joined = keyed.join(a, keyed["_tag_cell_key"] == a["_tag_geohash"], "left")
         return joined, F.array_compact(F.array(F.col("_tag_area")))
     return tagger

@@ -222,3 +222,12 @@ def test_incremental_update_equals_full(spark):
     updated = {r.id: r.unified_id for r in identity.update_components(mapping, later).collect()}
     full = {r.id: r.unified_id for r in identity.connected_components(first.unionByName(later)).collect()}
     assert updated == full
+
+
+def test_taggers_accept_a_projected_log(spark):
+    log = make_log(spark, [{"appid": "a1", "appname": "", "lat": "39.9042", "long": "116.4074"}])
+    apps = spark.createDataFrame([("a1", "New")], "appid string, appname string")
+    areas = spark.createDataFrame([("wx4g0bm6", "Area")], "geohash string, business_area string")
+    small = log.select("appid", "appname", "lat", "long")
+    out = tags.event_tags(small, [tags.app_tagger(apps), tags.business_area_tagger(areas)], keys=["appid"])
+    assert sorted(r.tag for r in out.collect()) == ["APPNew", "Area"]
