@@ -32,11 +32,13 @@ def unified_user_profiles(log: DataFrame, taggers: list[Tagger], components: Dat
     """
     with_ids = log.withColumn("_ids", id_list()).where(F.size("_ids") > 0).withColumn("first_id", F.col("_ids")[0])
     tagged = tag_array(with_ids, taggers, "_tags")
-    credits = tagged.select("first_id", F.explode("_tags").alias("tag")).groupBy("first_id", "tag").agg(
-        F.count(F.lit(1)).alias("weight"))
-    members = (tagged.select("first_id", F.explode("_ids").alias("tag")).distinct()
-               .withColumn("weight", F.lit(0).cast("long")))
-    by_first = credits.unionByName(members)
+    # One array per event: its tags at weight 1 and its IDs at weight 0, so the
+    # log is scanned and tagged once and summed in a single aggregation.
+    credits = F.concat(
+        F.transform("_tags", lambda t: F.struct(t.alias("tag"), F.lit(1).cast("long").alias("weight"))),
+        F.transform("_ids", lambda i: F.struct(i.alias("tag"), F.lit(0).cast("long").alias("weight"))))
+    by_first = (tagged.select("first_id", F.inline(credits)).groupBy("first_id", "tag")
+                .agg(F.sum("weight").alias("weight")))
     mapped = by_first.join(components.select(F.col("id").alias("first_id"), "unified_id"), "first_id")
     return mapped.groupBy("unified_id", "tag").agg(F.sum("weight").alias("weight"))
 
