@@ -139,5 +139,5 @@ def busiest_cells(log: DataFrame, n: int = 100) -> DataFrame:
 def area_kpi_input(log: DataFrame, areas: DataFrame) -> DataFrame:
     """Log rows with the non-blank ``business_area`` of their cell (inner join: rows without one drop)."""
     from adtide.functions.text import not_blank
-    a = areas.where(not_blank("business_area")).select("geohash", "business_area")
+    a = areas.where(not_blank("business_area")).groupBy("geohash").agg(F.max("business_area").alias("business_area"))
     return event_cells(log).join(a, "geohash", "inner")

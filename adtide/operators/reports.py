@@ -73,7 +73,7 @@ def with_app_name(log: DataFrame, apps: DataFrame, unknown: str = UNKNOWN_APP) -
     The dictionary join is a plain left equi-join; adaptive execution broadcasts
     the dictionary when its measured size allows and shuffles otherwise.
     """
-    d = apps.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
+    d = apps.groupBy(F.col("appid").alias("_dict_appid")).agg(F.max("appname").alias("_dict_appname"))
     joined = log.join(d, log["appid"] == d["_dict_appid"], "left")
     name = F.when(not_blank("appname"), F.col("appname")).otherwise(
         F.coalesce(F.col("_dict_appname"), F.lit(unknown)))

@@ -94,7 +94,8 @@ def spread_key(log: DataFrame, key: Column, needed: Column) -> Column:
 
 def app_tagger(apps: DataFrame) -> Tagger:
     """App tagger over an ``(appid, appname)`` dictionary; only rows with a blank name look up."""
-    d = apps.select(F.col("appid").alias("_tag_appid"), F.col("appname").alias("_tag_dict_name"))
+    # One row per ID, so a repeated key can never duplicate events.
+    d = apps.groupBy(F.col("appid").alias("_tag_appid")).agg(F.max("appname").alias("_tag_dict_name"))
 
     def tagger(log: DataFrame) -> tuple[DataFrame, Column]:
         needed = ~not_blank("appname") & not_blank("appid")
@@ -138,8 +139,9 @@ def keyword_char_tagger(stop_chars: str) -> Tagger:
 
 def business_area_tagger(areas: DataFrame) -> Tagger:
     """Tags an event with the stored area of its geohash cell, when that area is not blank."""
+    # One row per cell, so a repeated cell can never duplicate events.
     a = (areas.where(not_blank("business_area"))
-         .select(F.col("geohash").alias("_tag_geohash"), F.col("business_area").alias("_tag_area")))
+         .groupBy(F.col("geohash").alias("_tag_geohash")).agg(F.max("business_area").alias("_tag_area")))
 
     def tagger(log: DataFrame) -> tuple[DataFrame, Column]:
         celled = with_geohash(log, read_coordinate(F.col("lat")), read_coordinate(F.col("long")), "_tag_cell")

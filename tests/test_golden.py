@@ -231,3 +231,14 @@ def test_taggers_accept_a_projected_log(spark):
     small = log.select("appid", "appname", "lat", "long")
     out = tags.event_tags(small, [tags.app_tagger(apps), tags.business_area_tagger(areas)], keys=["appid"])
     assert sorted(r.tag for r in out.collect()) == ["APPNew", "Area"]
+
+
+def test_repeated_lookup_keys_never_duplicate_events(spark):
+    # Made-up side tables that list one key twice.
+    log = make_log(spark, [{"appid": "a1", "lat": "39.9042", "long": "116.4074", "requestmode": 1, "processnode": 1}])
+    apps = spark.createDataFrame([("a1", "X"), ("a1", "X")], "appid string, appname string")
+    areas = spark.createDataFrame([("wx4g0bm6", "Area"), ("wx4g0bm6", "Area")], "geohash string, business_area string")
+    out = tags.event_tags(log, [tags.app_tagger(apps), tags.business_area_tagger(areas), tags.channel_tagger])
+    assert sorted(r.tag for r in out.collect()) == ["APPX", "Area", "CN0"]
+    assert reports.app_report(log, apps).first().primeval_req == 1
+    assert geo.area_kpi_input(log, areas).count() == 1
