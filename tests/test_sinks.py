@@ -97,3 +97,18 @@ def test_area_lookup_written_as_new_table(spark, sf001):
     back = spark.read.parquet(path)
     assert_same_rows(rows_of_spark(back), rows_of_spark(lookup))
     assert back.groupBy("geohash").count().where(F.col("count") > 1).count() == 0
+
+
+def test_app_dictionary_from_text_files_keeps_the_later_line(spark):
+    from adtide.sources.dictionaries import read_app_dictionary, read_stop_words, stop_word_set
+    folder = tempfile.mkdtemp(prefix="adtide-dict-")
+    lines = ["1\tOld\tx\ty\ta1", "short\tline", "", "2\tOther\tx\ty\ta2"] + [f"{i}\tFill{i}\tx\ty\tf{i}" for i in range(2000)]
+    lines += ["3\tNew\tx\ty\ta1\textra"]
+    with open(os.path.join(folder, "apps.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    got = {r.appid: r.appname for r in read_app_dictionary(spark, folder).collect()}
+    assert got["a1"] == "New" and got["a2"] == "Other" and len(got) == 2002
+    with open(os.path.join(folder, "stop.txt"), "w", encoding="utf-8") as f:
+        f.write(" 免费\n免费\n免费\n的\n")
+    words = {r.word for r in stop_word_set(read_stop_words(spark, os.path.join(folder, "stop.txt"))).collect()}
+    assert words == {" 免费", "免费", "的"}
