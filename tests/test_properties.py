@@ -64,3 +64,13 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, many, rel=0, abs_=0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_and_quarantine_account_for_every_line(spark, folder):
+    import os
+    from adtide.plans import ingest
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    total = spark.read.parquet(f"{d}/raw_log_lines.parquet").count()
+    assert ingest.ingest_raw_log(spark, d).count() + ingest.raw_log_rejects(spark, d).count() == total
