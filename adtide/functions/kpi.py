@@ -7,9 +7,10 @@ Two rule sets exist and disagree on three metrics:
 - ``cumulative``: valid requests are node 2 or 3, a won order also counts as a
   bid entered, and clicks (mode 3) also count as impressions.
 
-Null flags and codes act as 0. Spend sums prices in thousandths; the sums run in
-exact decimal arithmetic (six places) so that totals do not depend on partitioning,
-then divide by 1000 once. A price that is not a finite number adds nothing.
+Null flags and codes act as 0. Spend sums prices in thousandths and divides by 1000
+once. The sums run in exact decimal arithmetic (six places), so that totals do not
+depend on partitioning. What a price has beyond that, such as more places, a size that
+no decimal holds, or an infinite value, is summed beside it as a double.
 """
 
 from __future__ import annotations
@@ -32,10 +33,25 @@ def billable_win() -> Column:
     return (_z("iseffective") == 1) & (_z("isbilling") == 1) & (_z("iswin") == 1)
 
 
+def money_parts(price: str, cond: Column, name: str) -> list[Column]:
+    """The sums of ``price`` over rows meeting ``cond`` that :func:`merged_money` adds up."""
+    exact = F.col(price).try_cast("decimal(28,6)")
+    rest = F.col(price) - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return [F.sum(F.when(cond, exact)).alias(f"_{name}_exact"), F.sum(F.when(cond, rest)).alias(f"_{name}_rest")]
+
+
+def _money(exact: Column, rest: Column) -> Column:
+    return (F.coalesce(exact, F.lit(0)).cast("double") + F.coalesce(rest, F.lit(0.0))) / F.lit(1000.0)
+
+
 def money_sum(price: str, cond: Column) -> Column:
     """Sum of ``price / 1000`` over rows meeting ``cond``; 0.0 when none."""
-    total = F.sum(F.when(cond, F.col(price).try_cast("decimal(28,6)")))
-    return (F.coalesce(total, F.lit(0)).cast("double") / F.lit(1000.0))
+    return _money(*money_parts(price, cond, "sum"))
+
+
+def merged_money(name: str) -> Column:
+    """The money that :func:`money_parts` rows of ``name`` add up to."""
+    return _money(F.sum(f"_{name}_exact"), F.sum(f"_{name}_rest"))
 
 
 def kpi_conditions(rules: str = "standard") -> dict[str, Column]:
@@ -78,14 +94,8 @@ def kpi_aggs(rules: str = "standard") -> list[Column]:
     ]
 
 
-def kpi_input_columns() -> list[str]:
-    """Log columns the KPIs read, for early projection."""
-    return ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin", "adorderid",
-            "winprice", "adpayment"]
-
-
 def kpi_partial_aggs(rules: str = "standard") -> list[Column]:
-    """KPIs in mergeable form: the seven counts and the exact decimal price sums (not yet divided).
+    """KPIs in mergeable form: the seven counts and the parts of the price sums (not yet divided).
 
     Aggregating by a fine key with these, joining side tables on the small
     result and finishing with :func:`kpi_merge_aggs` gives the same report as
@@ -94,14 +104,10 @@ def kpi_partial_aggs(rules: str = "standard") -> list[Column]:
     conds = kpi_conditions(rules)
     win = billable_win()
     return [F.count_if(conds[name]).alias(name) for name in KPI_COUNT_COLUMNS] + [
-        F.sum(F.when(win, F.col("winprice").try_cast("decimal(28,6)"))).alias("_consume_dec"),
-        F.sum(F.when(win, F.col("adpayment").try_cast("decimal(28,6)"))).alias("_cost_dec"),
-    ]
+        *money_parts("winprice", win, "consume"), *money_parts("adpayment", win, "cost")]
 
 
 def kpi_merge_aggs() -> list[Column]:
     """Finishes :func:`kpi_partial_aggs` rows into the nine KPI columns."""
     return [F.sum(name).cast("long").alias(name) for name in KPI_COUNT_COLUMNS] + [
-        (F.coalesce(F.sum("_consume_dec"), F.lit(0)).cast("double") / F.lit(1000.0)).alias("dsp_consume"),
-        (F.coalesce(F.sum("_cost_dec"), F.lit(0)).cast("double") / F.lit(1000.0)).alias("dsp_cost"),
-    ]
+        merged_money("consume").alias("dsp_consume"), merged_money("cost").alias("dsp_cost")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adtide.functions.kpi import (
-    KPI_COLUMNS, billable_win, kpi_aggs, kpi_conditions, kpi_merge_aggs, kpi_partial_aggs,
+    billable_win, kpi_aggs, KPI_COLUMNS, kpi_conditions, kpi_merge_aggs, kpi_partial_aggs, merged_money, money_parts,
 )
 from adtide.functions.text import not_blank
 from adtide.functions.time import request_hour
@@ -169,11 +169,11 @@ def top_apps_by_spend(log: DataFrame, apps: DataFrame, n: int = 20) -> DataFrame
     """
     win = billable_win()
     partial = log.groupBy("appid", "appname").agg(
-        F.sum(F.when(win, F.col("winprice").try_cast("decimal(28,6)"))).alias("_consume_dec"),
+        *money_parts("winprice", win, "consume"),
         F.count_if(win & (F.coalesce(F.col("adorderid"), F.lit(0)) != 0)).alias("success_bid"))
     named = with_app_name(partial, apps)
     r = named.groupBy(F.col("app_name").alias("appname")).agg(
-        (F.coalesce(F.sum("_consume_dec"), F.lit(0)).cast("double") / F.lit(1000.0)).alias("dsp_consume"),
+        merged_money("consume").alias("dsp_consume"),
         F.sum("success_bid").cast("long").alias("success_bid"))
     top = r.orderBy(F.col("dsp_consume").desc(), F.col("appname").asc()).limit(n)
     w = Window.orderBy(F.col("dsp_consume").desc(), F.col("appname").asc())
