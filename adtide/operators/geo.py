@@ -17,7 +17,7 @@ from adtide.functions.numbers import read_coordinate
 from adtide.functions.text import is_blank
 from adtide.schema import BOX_LAT, BOX_LONG
 
-RESPONSE_SCHEMA = "status int, result struct<business:string, pois:array<struct<tag:string>>>"
+RESPONSE_SCHEMA = "status: int, result: struct<business: string, pois: array<struct<tag: string>>>"
 JSONP_PREFIX = "renderReverse&&renderReverse("
 
 
@@ -47,11 +47,6 @@ def assign_geohash(df: DataFrame, precision: int = 8, lat: str = "lat", lon: str
     return with_geohash(df, read_coordinate(F.col(lat)), read_coordinate(F.col(lon)), "geohash", precision)
 
 
-def extract_business_areas(responses: DataFrame) -> DataFrame:
-    """Alias of :func:`extract_business_area`."""
-    return extract_business_area(responses)
-
-
 def extract_business_area(responses: DataFrame) -> DataFrame:
     """Area string per stored geocoder response (repeats kept).
 
@@ -65,16 +60,15 @@ def extract_business_area(responses: DataFrame) -> DataFrame:
     stripped = stripped.withColumn(
         "_body", F.when(F.col("_body").endswith(")"), F.expr("substr(_body, 1, length(_body) - 1)"))
         .otherwise(F.col("_body")))
-    unwrapped = F.col("_body")
-    # A JSON object body; the parser would otherwise accept trailing text after it.
-    looks_json = unwrapped.rlike(r"(?s)\A\s*\{.*\}\s*\z")
-    stripped = stripped.withColumn("_parsed", F.from_json(unwrapped, RESPONSE_SCHEMA))
-    parsed = F.col("_parsed")
+    # As the only element of an array, a body with anything after its object is no JSON.
+    stripped = stripped.withColumn("_parsed", F.from_json(
+        F.concat(F.lit("["), "_body", F.lit("]")), f"array<struct<{RESPONSE_SCHEMA}>>", {"allowSingleQuotes": "false"}))
+    parsed = F.when(F.size("_parsed") == 1, F.col("_parsed")[0])
     business = parsed["result"]["business"]
     poi_tags = F.array_join(F.array_sort(F.array_distinct(F.filter(
         F.transform(parsed["result"]["pois"], lambda p: p["tag"]),
         lambda t: t.isNotNull() & (t != "")))), ";")
-    ok = (F.col("http_status") == 200) & looks_json & (parsed["status"] == 0)
+    ok = (F.col("http_status") == 200) & (parsed["status"] == 0)
     area = F.when(ok, F.when(F.coalesce(business, F.lit("")) != "", F.replace(business, F.lit(","), F.lit(";")))
                   .otherwise(F.coalesce(poi_tags, F.lit(""))))
     return stripped.select("lat", "long", "http_status",
