@@ -7,14 +7,8 @@ components over those links give each ID a unified identity labelled by the
 smallest ID of its component, compared as whole strings, so distinct IDs never
 merge by accident.
 
-Components are found with alternating large-star and small-star rounds
-(Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
-which converge in a logarithmic number of rounds. Each round is a handful of
-aggregations and joins on DataFrames; per-node minima come from ``groupBy``
-and joins, never from windows, so a placeholder ID linked to a third of all
-devices is aggregated map-side and its skewed join is split by adaptive
-execution. Each round's edges are written to the cluster's checkpoint folder,
-which cuts lineage and lets a lost executor resume from the last round.
+Components are found over numbers that stand for the IDs (see ``components``), in rounds
+that Spark can split where a placeholder ID is linked to a third of all devices.
 """
 
 from __future__ import annotations
@@ -23,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtide.functions.text import not_blank
+from adtide.operators.components import connected_components as numbered_components
 from adtide.schema import ID_COLUMNS
-from adtide.session import materialize, remove_scratch, write_scratch
+from adtide.session import materialize
 
-MAX_ROUNDS = 64
 
-
-def id_list(nonempty: bool = True) -> Column:
+def id_list() -> Column:
     """The row's IDs in priority order: prefix + value for every non-null, non-empty value."""
     items = [F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.concat(F.lit(p), F.col(c))) for c, p in ID_COLUMNS]
     return F.array_compact(F.array(*items))
@@ -63,65 +56,32 @@ def primary_user_event_counts(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-def identity_edges(log: DataFrame) -> DataFrame:
-    """Distinct links ``(src, dst)`` from each row's first ID to each of its IDs, itself included."""
+def identity_edges(log: DataFrame, ignored: DataFrame | None = None) -> DataFrame:
+    """Distinct links ``(src, dst)`` from each row's first ID to each of its IDs, itself included.
+
+    IDs in the column ``id`` of ``ignored`` are first taken out of every row, so that placeholders link no devices.
+    """
     ids = identified_events(log).select(id_list().alias("ids")).where(F.size("ids") > 0)
+    if ignored is not None:
+        lists = ids.distinct().select("ids", F.posexplode("ids").alias("at", "id"))
+        left = lists.join(materialize(ignored.select("id").distinct(), "ignored-ids"), "id", "left_anti")
+        ids = left.groupBy("ids").agg(F.array_sort(F.collect_list(F.struct("at", "id")))["id"].alias("left")).select(
+            F.col("left").alias("ids"))
     return ids.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def _write_round(df: DataFrame) -> tuple[DataFrame, str]:
-    path = write_scratch(df, "components-round")
-    return df.sparkSession.read.parquet(path), path
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Links every neighbour larger than a node to the minimum of the node's neighbourhood."""
-    both = edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    # At most one output per input edge; the small-star step that follows removes repeats.
-    return out.where(F.col("u") != F.col("v"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Links a node and its smaller neighbours to the minimum of them."""
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    linked = oriented.join(mins, "u")
-    out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-        mins.select(F.col("u"), F.col("m").alias("v")))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    diff = a.join(b.withColumn("_in_b", F.lit(True)), ["u", "v"], "full_outer").where(
-        F.col("_in_b").isNull() | F.col("_in_a").isNull())
-    return diff.isEmpty()
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(id, unified_id)`` for every vertex of an undirected edge list; label = smallest ID.
 
-    Raises instead of returning a partial answer if ``max_rounds`` is reached.
+    The IDs get numbers in their own order, so that the smallest number is the smallest ID.
     """
-    links = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "components-input")
-    vertices = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
-    e = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(
-        F.col("u") != F.col("v")).distinct()
-    spark = edges.sparkSession
-    e, e_path = _write_round(e)
-    for _ in range(max_rounds):
-        nxt, nxt_path = _write_round(_small_star(_large_star(e)))
-        converged = _same_edges(e.withColumn("_in_a", F.lit(True)), nxt)
-        # The previous round's table is no longer read by anything.
-        remove_scratch(spark, e_path)
-        if converged:
-            labels = nxt.groupBy("u").agg(F.min("v").alias("unified_id"))
-            return (vertices.join(labels.withColumnRenamed("u", "id"), "id", "left")
-                    .select("id", F.coalesce("unified_id", "id").alias("unified_id")))
-        e, e_path = nxt, nxt_path
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    links = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "identity-links")
+    ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().orderBy("id")
+    ids = materialize(ids.select("id", F.monotonically_increasing_id().alias("number")), "identity-numbers")
+    first, second = (ids.select(F.col("id").alias(c), F.col("number").alias(f"{c}_number")) for c in ("a", "b"))
+    found = numbered_components(links.join(first, "a").join(second, "b"), "a_number", "b_number")
+    labels = ids.select(F.col("id").alias("unified_id"), F.col("number").alias("component"))
+    return found.join(ids, found.node == ids.number).join(labels, "component").select("id", "unified_id")
 
 
 def resolve_identities(edges: DataFrame) -> DataFrame:
@@ -134,6 +94,11 @@ def identity_components(log: DataFrame) -> DataFrame:
     return connected_components(identity_edges(log))
 
 
+def identity_components_without_placeholders(log: DataFrame, min_partners: int = 20) -> DataFrame:
+    """Unified identity of every ID but those that :func:`suspicious_hub_ids` lists, which link no devices here."""
+    return connected_components(identity_edges(log, suspicious_hub_ids(log, min_partners)))
+
+
 def identity_members(components: DataFrame) -> DataFrame:
     """Per unified identity: member count and sorted member IDs.
 

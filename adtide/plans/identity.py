@@ -48,6 +48,11 @@ SELECT id, min(r) AS unified_id FROM reach GROUP BY id
 """
 
 
+def identity_components_without_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unified identity of every ID that fewer than 20 others share events with; placeholders are left out."""
+    return I.identity_components_without_placeholders(read_ad_log(spark, tables_dir), 20)
+
+
 def identity_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member count and sorted members of every unified identity."""
     return I.identity_members(identity_components(spark, tables_dir))
@@ -85,6 +90,17 @@ WHERE p.partners >= 20
 """
 
 
+IDENTITY_COMPONENTS_WITHOUT_PLACEHOLDERS_SQL = f"""
+WITH RECURSIVE hubs AS (SELECT coalesce(list(id), []) AS found FROM ({SUSPICIOUS_HUB_IDS_SQL})),
+l AS (SELECT DISTINCT list_filter(row_ids, x -> NOT list_contains(found, x)) AS ids
+      FROM (SELECT {q.id_list()} AS row_ids FROM ad_log), hubs),
+e AS (SELECT ids[1] AS a, unnest(ids) AS b FROM l WHERE len(ids) > 0
+      UNION SELECT unnest(ids), ids[1] FROM l WHERE len(ids) > 0),
+reach(id, r) AS (SELECT a, b FROM e UNION SELECT reach.id, e.b FROM reach JOIN e ON reach.r = e.a)
+SELECT id, min(r) AS unified_id FROM reach GROUP BY id
+"""
+
+
 def id_namespace_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per pair of ID kinds seen together."""
     return I.id_namespace_cooccurrence(read_ad_log(spark, tables_dir))

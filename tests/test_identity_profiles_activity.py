@@ -11,6 +11,7 @@ CASES = [
     (I.primary_user_event_counts, I.PRIMARY_USER_EVENT_COUNTS_SQL),
     (I.identity_edges, I.IDENTITY_EDGES_SQL),
     (I.identity_components, I.IDENTITY_COMPONENTS_SQL),
+    (I.identity_components_without_placeholders, I.IDENTITY_COMPONENTS_WITHOUT_PLACEHOLDERS_SQL),
     (I.identity_members, I.IDENTITY_MEMBERS_SQL),
     (I.identity_cluster_sizes, I.IDENTITY_CLUSTER_SIZES_SQL),
     (I.suspicious_hub_ids, I.SUSPICIOUS_HUB_IDS_SQL),
