@@ -21,14 +21,6 @@ DOUBLE_PATTERN = (
 COORDINATE_PATTERN = r"\A[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*\z"
 
 
-def int_is_valid(c: Column) -> Column:
-    return F.coalesce(c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull(), F.lit(False))
-
-
-def double_is_valid(c: Column) -> Column:
-    return F.coalesce(c.rlike(DOUBLE_PATTERN), F.lit(False))
-
-
 def lenient_int(c: Column) -> Column:
     """Int value of a raw field, 0 when it is not a valid 32-bit integer literal."""
     return F.when(c.rlike(INT_PATTERN), F.coalesce(c.try_cast("int"), F.lit(0))).otherwise(F.lit(0))

@@ -67,5 +67,3 @@ UNKNOWN_APP = "unknow"
 # Service-area box for geocoding, inclusive: longitude 73..136, latitude 3..54.
 BOX_LONG = (73.0, 136.0)
 BOX_LAT = (3.0, 54.0)
-
-TAG_ROW_SCHEMA = "sessionid string, requestmode int, tag string, weight bigint"
