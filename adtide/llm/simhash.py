@@ -134,7 +134,8 @@ def thresholds(n: int, share: np.ndarray, groups: list[list[int]], max_bits: int
 
 def probe_plan(n: int, both: np.ndarray, max_bits: int) -> list[tuple[int, list[int]]]:
     """``(mask, flips)`` of each probed partition: its bits, and what to flip in them to reach its threshold."""
-    share = np.diag(both) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(both) / n
     plans = []
     for parts in range(1, max_bits + 2):
         groups = correlated_partitions(n, both, parts)
@@ -148,13 +149,14 @@ def probe_plan(n: int, both: np.ndarray, max_bits: int) -> list[tuple[int, list[
 
 def forest(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join all values which chains of steps of up to ``max_bits`` bits connect; fewer than values."""
-    left, links = np.unique(values), []
+    # Unsigned, since bits of negative numbers would be counted by their absolute value.
+    left, links = np.unique(values).view(np.uint64), []
     while len(left):
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
             near = np.bitwise_count(left ^ at) <= max_bits
-            links += [(int(at), int(x)) for x in left[near]]
+            links += [(int(at.view(np.int64)), x) for x in left[near].view(np.int64).tolist()]
             queue += list(left[near])
             left = left[~near]
     return links
