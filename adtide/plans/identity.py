@@ -92,7 +92,7 @@ WHERE p.partners >= 20
 
 IDENTITY_COMPONENTS_WITHOUT_PLACEHOLDERS_SQL = f"""
 WITH RECURSIVE hubs AS (SELECT coalesce(list(id), []) AS found FROM ({SUSPICIOUS_HUB_IDS_SQL})),
-l AS (SELECT DISTINCT list_filter(row_ids, x -> NOT list_contains(found, x)) AS ids
+l AS (SELECT DISTINCT list_filter(row_ids, lambda x: NOT list_contains(found, x)) AS ids
       FROM (SELECT {q.id_list()} AS row_ids FROM ad_log), hubs),
 e AS (SELECT ids[1] AS a, unnest(ids) AS b FROM l WHERE len(ids) > 0
       UNION SELECT unnest(ids), ids[1] FROM l WHERE len(ids) > 0),
