@@ -11,13 +11,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 
-def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Applies ``make`` to every Arrow batch of ``df`` inside its task."""
+def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = 1000) -> DataFrame:
+    """Applies ``make`` to the rows of ``df`` inside their tasks, up to ``rows`` at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield make(batch)
+            for at in range(0, batch.num_rows, rows):
+                yield make(batch.slice(at, rows))
+        # Spark uses the Python process again, which would hold on to the memory of this task's largest batch.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from adtide.llm.common import flat, map_batches
 from adtide.llm.pieces import piece_model, segments
 from adtide.session import materialize
 
-FREQUENT = 100_000
+FREQUENT = 200_000
 FREQUENT_CHARS = 40
 
 
@@ -39,21 +40,34 @@ def pre_token_counts(docs: DataFrame, model_path: str, text_col: str = "text") -
         ids = piece_model(model_path).library_ids(batch.column(0).to_pylist())
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(map(len, ids), pa.int64())], names=["token", "n", "pieces"])
 
-    distinct = map_batches(docs.select(text_col), count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    distinct = map_batches(docs.select(text_col), count, "token string, n long", 10_000).groupBy("token").agg(F.sum("n").alias("n"))
     return map_batches(distinct, encode, "token string, n long, pieces long")
 
 
+def _most_frequent(counted: DataFrame) -> dict[str, int]:
+    """The pieces of pre-tokens above a frequency that at most ``FREQUENT`` of them reach."""
+    short = counted.where(F.length("token") <= FREQUENT_CHARS).withColumn("level", F.floor(20 * F.log("n")))
+    lowest, reached = None, 0
+    for level, tokens in short.groupBy("level").count().orderBy(F.desc("level")).collect():
+        reached += tokens
+        if reached > FREQUENT:
+            break
+        lowest = level
+    if lowest is None:
+        return {}
+    return {r.token: r.pieces for r in short.where(F.col("level") >= lowest).select("token", "pieces").collect()}
+
+
 def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row, without begin or end tokens.
 
     Null and empty texts have no tokens. Repeated rows each get their own count.
     """
     counted = materialize(pre_token_counts(docs, model_path, text_col), "pre-tokens")
-    top = counted.where(F.length("token") <= FREQUENT_CHARS).orderBy(F.desc("n"), "token").limit(FREQUENT)
-    frequent = docs.sparkSession.sparkContext.broadcast({r.token: r.pieces for r in top.select("token", "pieces").collect()})
+    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(counted))
 
     def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
-        pieces, tokens, times, counts = frequent.value, [], [], []
+        pieces, tokens, times, counts, ends = frequent.value, [], [], [], []
         for text in batch.column(3).to_pylist():
             total, start = 0, len(tokens)
             for token, n in Counter(segments(text or "")).items():
@@ -63,13 +77,17 @@ def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
                     times.append(n)
                 else:
                     total += n * known
-            # One more row, without a token, holds the sum over the frequent ones.
+            # One more row, without a token, holds the document's id and size and the sum over the frequent ones.
+            ends.append(len(tokens))
             tokens.append(None)
             times.append(total)
             counts.append(len(tokens) - start)
+        own = np.full(len(tokens), -1)
+        own[ends] = np.arange(len(ends))
+        own = pa.array(own, mask=own < 0)
         return pa.RecordBatch.from_arrays(
-            [*(flat(counts, batch.column(k)) for k in range(3)), pa.array(tokens, pa.string()), pa.array(times, pa.int64())],
-            names=["row", "doc_id", "n_bytes", "token", "n"])
+            [flat(counts, batch.column(0)), batch.column(1).take(own), batch.column(2).take(own), pa.array(tokens, pa.string()),
+             pa.array(times, pa.int64())], names=["row", "doc_id", "n_bytes", "token", "n"])
 
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                          F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"), F.col(text_col).alias("text"))
@@ -77,5 +95,6 @@ def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     # Rows without a token find no partner; a key from their row number spreads them over all tasks.
     parts = parts.withColumn("key", F.when(F.col("token").isNull(), F.col("row")).otherwise(F.lit(0)))
     rare = counted.select("token", "pieces", F.lit(0).cast("long").alias("key"))
-    return parts.join(rare, ["key", "token"], "left").groupBy("row", "doc_id", "n_bytes").agg(
+    return parts.join(rare, ["key", "token"], "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"),
         F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("n_tokens")).drop("row")
