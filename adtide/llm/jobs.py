@@ -53,9 +53,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's piece ids and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), pieces.encode(F.col("text"), model).alias("ids"))
-    both = encoded.select("doc_id", "ids", pieces.decode(F.col("ids"), model).alias("decoded"))
+    both = pieces.round_trip(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,6 +11,7 @@ library, all new segments of an Arrow batch at once.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -18,13 +19,19 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as messages
 
+from adtide.llm.common import map_batches
+
 SPACE = "▁"
 #: Encoded segments that one Python worker keeps; it starts afresh beyond that.
-KEPT_SEGMENTS = 400_000
+KEPT_SEGMENTS = 150_000
+#: Segments of up to so many symbols look for their best pair in a plain list, longer ones in a heap.
+SHORT = 48
+#: What a pair of symbols that is no piece has for score and id.
+NO_PIECE = (math.inf, -1)
 RUNS = re.compile(r" *[^ ]+| +$")
 
 
@@ -66,7 +73,30 @@ class PieceModel:
 
     def merge(self, segment: str) -> list[int]:
         """The ids of one segment, by merging its symbols in the order of the pieces' scores."""
-        symbols: list[str | None] = list(SPACE + segment.replace(" ", SPACE))
+        symbols = list(SPACE + segment.replace(" ", SPACE))
+        merged = self._merge_short(symbols) if len(symbols) <= SHORT else self._merge_long(symbols)
+        ids = []
+        for symbol in merged:
+            if symbol in self.pieces:
+                ids.append(self.pieces[symbol][1])
+            else:
+                ids += [self.bytes[b] for b in symbol.encode()]
+        return ids
+
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        piece = self.pieces.get
+        agenda = [piece(a + b, NO_PIECE)[0] for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < NO_PIECE[0]:
+            at = agenda.index(best)
+            symbols[at] += symbols.pop(at + 1)
+            del agenda[at]
+            if at:
+                agenda[at - 1] = piece(symbols[at - 1] + symbols[at], NO_PIECE)[0]
+            if at < len(agenda):
+                agenda[at] = piece(symbols[at] + symbols[at + 1], NO_PIECE)[0]
+        return symbols
+
+    def _merge_long(self, symbols: list[str | None]) -> list[str]:
         pieces, last = self.pieces, len(symbols)
         before, after = list(range(-1, last - 1)), list(range(1, last + 1))
         agenda = []
@@ -93,13 +123,7 @@ class PieceModel:
                 new = symbols[left_at] + pair
                 if new in pieces:
                     heappush(agenda, (pieces[new][0], left_at, new))
-        ids = []
-        for symbol in symbols:
-            if symbol in pieces:
-                ids.append(pieces[symbol][1])
-            elif symbol:
-                ids += [self.bytes[b] for b in symbol.encode()]
-        return ids
+        return [s for s in symbols if s is not None]
 
     def library_ids(self, new: list[str]) -> list[list[int]]:
         """The library's ids of segments; an empty segment stands for a single space."""
@@ -155,3 +179,17 @@ def decode(ids: str | Column, model_path: str) -> Column:
         return pa.array([None if x is None else model.decode(x) for x in (i.as_py() for i in column)], pa.string())
 
     return texts(ids)
+
+
+def round_trip(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, ids, decoded)`` for every row: the text's ids and what they decode to, in one pass."""
+
+    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+        model = piece_model(model_path)
+        ids = [np.frombuffer(i, np.int32) for i in model.encode_all([t or "" for t in batch.column(1).to_pylist()])]
+        decoded = pa.array([model.decode(i.tolist()) for i in ids], pa.string())
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), decoded],
+                                          names=["doc_id", "ids", "decoded"])
+
+    return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), make,
+                       "doc_id long, ids array<int>, decoded string", 250)
