@@ -57,7 +57,7 @@ class TrigramModel:
         grams = trigrams(text)
         if not len(grams):
             return None
-        total = sum(self.weights[grams[at:at + 262_144]].sum(0, dtype=np.float64) for at in range(0, len(grams), 262_144))
+        total = sum(self.weights[grams[at:at + 65_536]].sum(0, dtype=np.float64) for at in range(0, len(grams), 65_536))
         return (TEXT_WEIGHT * total).tolist()
 
 
@@ -90,7 +90,9 @@ def text_scores(model: TrigramModel, docs: DataFrame, text: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def scores(column: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(t) for t in text_bytes(column)], pa.list_(pa.float64()))
+        model = shared.value
+        parts = (text_bytes(column[at:at + 500]) for at in range(0, len(column), 500))
+        return pa.array([model.score(t) for part in parts for t in part], pa.list_(pa.float64()))
 
     return scores(text)
 

@@ -22,7 +22,7 @@ from adtide.llm.common import text_bytes
 from adtide.session import materialize
 
 #: Documents of a block hold this many words, or one more document's.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 WINDOW_WORDS = 13
 #: A document is contaminated if this many percent of its words, or more, lie in benchmark windows.
 CONTAMINATED_PERCENT = 5
