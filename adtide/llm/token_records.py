@@ -11,6 +11,7 @@ A task writes the documents of one id range to one file, which appears under its
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,37 +28,62 @@ from adtide.llm.crc32c import crc32c, masked
 from adtide.session import materialize
 
 #: Encoded words that one Python worker keeps; it starts afresh beyond that.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 900_000
+#: How byte-level vocabularies write a space.
+SPACE = "Ġ"
 #: A space after white space with no word after it, which belongs to one token with what is before.
 INNER_SPACE = re.compile(r"\s (?!\S)")
 INDEX = "path string, doc_id long, offset long, size long, n_tokens long, before long"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, list[str], str, dict[str, bytes]]:
-    """The tokenizer, its special tokens, the numpy type of its ids, and the words encoded so far."""
-    tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return tokenizer, special, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4", {}
-
-
-def encode_words(texts: list[str], path: str) -> list[bytes]:
-    """The ids of each text as the tokenizers library gives them, without added tokens.
+class WordEncoder:
+    """The tokenizers library's ids for a byte-level vocabulary, with each word encoded once.
 
-    A byte-level vocabulary starts a new token at every space but those that ``INNER_SPACE`` finds. What lies between
-    two spaces is therefore encoded once and kept. Texts with inner spaces or special tokens are encoded whole.
+    The vocabulary starts a new token at every space but those that ``INNER_SPACE`` finds. What lies between two
+    spaces is therefore encoded once and kept. Texts with inner spaces or special tokens are encoded whole.
     """
-    tokenizer, special, kind, known = _tokenizer(path)
-    if len(known) > KEPT_WORDS:
-        known.clear()
 
-    def encode(parts: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+    def __init__(self, path: str):
+        # Spark runs a task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.opens[i] = token.startswith(SPACE)
+        self.known: dict[str, bytes] = {}
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.kind).tobytes() for e in encoded]
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes new words, many in one text; each starts at a token that opens with a space."""
+        width = self.kind.itemsize
+        for at in range(0, len(words), 4000):
+            some = words[at:at + 4000]
+            ids = self.whole([" " + " ".join(some)])[0]
+            starts = (np.flatnonzero(self.opens[np.frombuffer(ids, self.kind)]) * width).tolist() + [len(ids)]
+            if len(starts) != len(some) + 1:
+                self.known.update(zip(some, self.whole([" " + w for w in some])))
+            else:
+                self.known.update(zip(some, (ids[a:b] for a, b in zip(starts, starts[1:]))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids, without added tokens."""
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        parts = [[t] if INNER_SPACE.search(t) or any(s in t for s in self.special) else t.split(" ") for t in texts]
+        self.learn([w for w in {w for p in parts for w in p[1:]} if w not in self.known])
+        known = self.known.__getitem__
+        return [first + b"".join(map(known, p[1:])) for first, p in zip(self.whole([p[0] for p in parts]), parts)]
 
-    parts = [[t] if INNER_SPACE.search(t) or any(s in t for s in special) else t.split(" ") for t in texts]
-    new = list({w for p in parts for w in p[1:] if w not in known})
-    known.update(zip(new, encode([" " + w for w in new])))
-    return [first + b"".join(map(known.__getitem__, p[1:])) for first, p in zip(encode([p[0] for p in parts]), parts)]
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a file, made once per Python process."""
+    return WordEncoder(path)
 
 
 def _frames(data: list[bytes]) -> list[bytes]:
@@ -76,14 +102,14 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = _tokenizer(tokenizer_path)[2]
-        end = np.array([end_id], kind).tobytes()
+        encoder = word_encoder(tokenizer_path)
+        end = np.array([end_id], encoder.kind).tobytes()
         name = f"{folder}/records-{TaskContext.get().partitionId():06d}"
         file, offset, before = None, 0, 0
         for batch in batches:
             for part in (batch.slice(at, 512) for at in range(0, batch.num_rows, 512)):
                 file = file or SharedFile(name)
-                data = [ids + end for ids in encode_words([t or "" for t in part.column(1).to_pylist()], tokenizer_path)]
+                data = [ids + end for ids in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
                 file.write(b"".join(_frames(data)))
                 sizes = np.array([len(d) for d in data], np.int64)
                 counts = sizes // len(end)
@@ -111,7 +137,7 @@ def read_records(index: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, opened, file = _tokenizer(tokenizer_path)[2], None, None
+        kind, opened, file = word_encoder(tokenizer_path).kind, None, None
         for batch in batches:
             for part in (batch.slice(at, 512) for at in range(0, batch.num_rows, 512)):
                 frames = []
