@@ -119,10 +119,11 @@ def identify(docs: DataFrame, model: TrigramModel, text: Column, declared: Colum
     evidence = F.struct(text_scores(model, docs, text).alias("scores"), F.coalesce(declared, F.lit("")).alias("declared"),
                         F.coalesce(host, F.lit("")).alias("host"))
     suffix = F.regexp_extract("host", r"\.([^.]+)$", 1)
-    seen = docs.select(evidence.alias("e")).select("e.*").where("scores is not null").select(
+    seen = docs.select(evidence.alias("e")).select("e.*").select(
         F.array_position("scores", F.array_max("scores")).cast("int").alias("best"),
         F.when(F.col("declared").isin(languages), F.col("declared")).otherwise("").alias("declared"), "host")
-    seen = materialize(seen.groupBy("best", "declared", "host").count(), "language-counts")
+    # Texts without letters leave only here, since a filter on the scores would have Spark compute them twice.
+    seen = materialize(seen.groupBy("best", "declared", "host").count(), "language-counts").where("best is not null")
 
     said = {(r.best, r.declared): r.n for r in seen.groupBy("best", "declared").agg(F.sum("count").alias("n")).collect()}
     total = [sum(n for (best, _), n in said.items() if best == k + 1) for k in range(wide)]
