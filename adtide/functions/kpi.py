@@ -29,8 +29,11 @@ def _z(name: str) -> Column:
 
 
 def billable_win() -> Column:
-    """Effective, billed and won: the rows whose prices count as spend."""
-    return (_z("iseffective") == 1) & (_z("isbilling") == 1) & (_z("iswin") == 1)
+    """Effective, billed and won: the rows whose prices count as spend.
+
+    Null for some rows with null flags, which conditions treat like false. As a filter it reaches the Parquet scan.
+    """
+    return (F.col("iseffective") == 1) & (F.col("isbilling") == 1) & (F.col("iswin") == 1)
 
 
 def money_parts(price: str, cond: Column, name: str) -> list[Column]:

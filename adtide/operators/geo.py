@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from adtide.functions.geohash import with_geohash
 from adtide.functions.numbers import read_coordinate
-from adtide.functions.text import is_blank
+from adtide.functions.text import is_blank, not_blank
 from adtide.schema import BOX_LAT, BOX_LONG
 
 RESPONSE_SCHEMA = "status: int, result: struct<business: string, pois: array<struct<tag: string>>>"
@@ -130,8 +130,6 @@ def busiest_cells(log: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("cell_rank"), "geohash", "events")
 
 
-def area_kpi_input(log: DataFrame, areas: DataFrame) -> DataFrame:
-    """Log rows with the non-blank ``business_area`` of their cell (inner join: rows without one drop)."""
-    from adtide.functions.text import not_blank
-    a = areas.where(not_blank("business_area")).groupBy("geohash").agg(F.max("business_area").alias("business_area"))
-    return event_cells(log).join(a, "geohash", "inner")
+def named_areas(areas: DataFrame) -> DataFrame:
+    """One row per cell that has a non-blank ``business_area``."""
+    return areas.where(not_blank("business_area")).groupBy("geohash").agg(F.max("business_area").alias("business_area"))

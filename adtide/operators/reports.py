@@ -17,6 +17,7 @@ from adtide.functions.kpi import (
 )
 from adtide.functions.text import not_blank
 from adtide.functions.time import request_hour
+from adtide.operators.geo import event_cells, named_areas
 from adtide.schema import CLIENT_LABELS, DEVICE_TYPE_LABELS, OTHER_LABEL, UNKNOWN_APP
 
 
@@ -93,21 +94,36 @@ def app_report(log: DataFrame, apps: DataFrame) -> DataFrame:
     return named.groupBy(F.col("app_name").alias("appname")).agg(*kpi_merge_aggs())
 
 
+def business_area_report(log: DataFrame, areas: DataFrame) -> DataFrame:
+    """Standard KPIs per business area; events whose map cell has no area are left out.
+
+    The log is aggregated per cell before it meets the areas, so a busy cell is a single row of the join.
+    """
+    cells = event_cells(log).where(F.col("geohash").isNotNull()).groupBy("geohash").agg(*kpi_partial_aggs("standard"))
+    return cells.join(named_areas(areas), "geohash").groupBy("business_area").agg(*kpi_merge_aggs())
+
+
 def hourly_report(log: DataFrame) -> DataFrame:
     """Standard KPIs per UTC clock hour of request time; rows without a time form a null hour."""
     return kpi_report(log, [request_hour(F.col("requestdate")).alias("hour")])
 
 
 def location_rollup(log: DataFrame) -> DataFrame:
-    """Standard KPIs per city, per province and in total, in one grouping-sets aggregation."""
-    r = log.rollup("provincename", "cityname").agg(F.grouping_id().alias("_gid"), *kpi_aggs("standard"))
+    """Standard KPIs per city, per province and in total; only the rows per city are rolled up."""
+    cities = log.groupBy("provincename", "cityname").agg(*kpi_partial_aggs("standard"))
+    r = cities.rollup("provincename", "cityname").agg(F.grouping_id().alias("_gid"), *kpi_merge_aggs())
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "province").otherwise("total")
     return r.select(level.alias("level"), "provincename", "cityname", *KPI_COLUMNS)
 
 
 def device_cube(log: DataFrame) -> DataFrame:
-    """Standard KPIs for every subset of (client, devicetype, ispname); ``rolled_up`` is the bitmask."""
-    r = log.cube("client", "devicetype", "ispname").agg(F.grouping_id().alias("_gid"), *kpi_aggs("standard"))
+    """Standard KPIs for every subset of (client, devicetype, ispname); ``rolled_up`` is the bitmask.
+
+    The log is aggregated by all three first, so that the cube multiplies group rows instead of events.
+    """
+    keys = ["client", "devicetype", "ispname"]
+    groups = log.groupBy(*keys).agg(*kpi_partial_aggs("standard"))
+    r = groups.cube(*keys).agg(F.grouping_id().alias("_gid"), *kpi_merge_aggs())
     return r.select(F.col("_gid").cast("int").alias("rolled_up"), "client", "devicetype", "ispname",
                     *KPI_COLUMNS)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtide.operators import geo as G
 from adtide.plans import sqlparts as q
+from adtide.session import materialize, scratch_path
 from adtide.sources.stores import write_area_lookup
 from adtide.sources.tables import read_ad_log, read_table
 
@@ -67,12 +68,15 @@ WHERE rn = 1
 
 
 def business_area_lookup_build(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """The stored lookup refreshed with cells from the current log; written when ``output_path`` is given."""
+    """Writes the stored lookup, refreshed with cells from the current log, as a new table and returns that.
+
+    Without ``output_path`` the table goes to a new folder under the session's checkpoint folder.
+    """
     fresh = G.business_area_table(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "geocoder_responses"))
-    lookup = G.refresh_area_lookup(fresh, read_table(spark, tables_dir, "business_areas"))
-    if output_path:
-        write_area_lookup(lookup, output_path)
-    return lookup
+    fresh = materialize(fresh, "fresh-areas")
+    path = output_path or scratch_path(spark, "business-areas")
+    write_area_lookup(G.refresh_area_lookup(fresh, read_table(spark, tables_dir, "business_areas")), path)
+    return spark.read.parquet(path)
 
 
 BUSINESS_AREA_LOOKUP_BUILD_SQL = f"""

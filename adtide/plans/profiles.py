@@ -12,8 +12,9 @@ from adtide.operators import tags as T
 from adtide.plans import sqlparts as q
 from adtide.plans.tagging import _AD_SPACE, _APP, _CHANNEL, _DEVICE, _KEYWORDS, _LOCATION, _AREA, _STOP
 from adtide.plans.identity import IDENTITY_COMPONENTS_SQL
+from adtide.session import materialize
 from adtide.sources.dictionaries import app_dictionary
-from adtide.sources.stores import merge_profiles, upsert_profiles
+from adtide.sources.stores import merge_profiles, read_profile_store, upsert_profiles
 from adtide.sources.tables import read_ad_log, read_table
 
 RUN_DATE = "20261107"
@@ -40,12 +41,19 @@ GROUP BY user_id, tag
 """
 
 
-def device_profiles_daily(spark: SparkSession, tables_dir: str, store_path: str | None = None,
-                          date: str = RUN_DATE) -> DataFrame:
-    """Every device user's packed profile for the run ``date``; upserted into the store when given."""
-    packed = P.pack_profiles(device_user_profiles(spark, tables_dir))
+def _upsert(spark: SparkSession, tables_dir: str, packed: DataFrame, date: str, store_path: str | None) -> DataFrame:
+    """Stores packed profiles under ``date`` and returns the store."""
     if store_path:
         upsert_profiles(spark, store_path, packed, date)
+        return read_profile_store(spark, store_path)
+    return materialize(merge_profiles(read_table(spark, tables_dir, "profile_store"), packed, date), "profile-store")
+
+
+def device_profiles_daily(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+                          date: str = RUN_DATE) -> DataFrame:
+    """Every device user's packed profile for the run ``date``, which is also upserted as by :func:`profile_store_upsert`."""
+    packed = materialize(P.pack_profiles(device_user_profiles(spark, tables_dir)), "device-profiles")
+    _upsert(spark, tables_dir, packed, date, store_path)
     return packed.select("user_id", "tags", "tag_weights", F.lit(date).alias("date"))
 
 
@@ -56,15 +64,15 @@ FROM ({DEVICE_USER_PROFILES_SQL}) GROUP BY user_id
 """
 
 
-def profile_store_upsert(spark: SparkSession, tables_dir: str, date: str = RUN_DATE) -> DataFrame:
+def profile_store_upsert(spark: SparkSession, tables_dir: str, date: str = RUN_DATE,
+                         store_path: str | None = None) -> DataFrame:
     """The profile store after upserting the run date's rebuilt device profiles.
 
-    Returns the merged store; :func:`adtide.sources.stores.upsert_profiles`
-    writes the same merge into a store folder in place.
+    Changes the store in ``store_path`` in place. Without one, the merge with the table ``profile_store`` is
+    written as a new table under the session's checkpoint folder.
     """
-    packed = P.pack_profiles(device_user_profiles(spark, tables_dir))
-    store = read_table(spark, tables_dir, "profile_store")
-    return merge_profiles(store, packed, date)
+    packed = materialize(P.pack_profiles(device_user_profiles(spark, tables_dir)), "device-profiles")
+    return _upsert(spark, tables_dir, packed, date, store_path)
 
 
 PROFILE_STORE_UPSERT_SQL = f"""

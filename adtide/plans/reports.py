@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtide.operators import geo, reports
+from adtide.operators import reports
 from adtide.plans import sqlparts as q
 from adtide.sources.dictionaries import app_dictionary
 from adtide.sources.sinks import report_text_lines, write_report_jdbc, write_report_json, write_report_text
@@ -238,7 +238,7 @@ def business_area_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard KPIs per business area of the events' map cells."""
     log = read_ad_log(spark, tables_dir)
     areas = read_table(spark, tables_dir, "business_areas")
-    return reports.kpi_report(geo.area_kpi_input(log, areas), ["business_area"])
+    return reports.business_area_report(log, areas)
 
 
 BUSINESS_AREA_KPI_REPORT_SQL = f"""

@@ -241,4 +241,4 @@ def test_repeated_lookup_keys_never_duplicate_events(spark):
     out = tags.event_tags(log, [tags.app_tagger(apps), tags.business_area_tagger(areas), tags.channel_tagger])
     assert sorted(r.tag for r in out.collect()) == ["APPX", "Area", "CN0"]
     assert reports.app_report(log, apps).first().primeval_req == 1
-    assert geo.area_kpi_input(log, areas).count() == 1
+    assert reports.business_area_report(log, areas).first().primeval_req == 1

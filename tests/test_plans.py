@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from adtide.plans import identity, ingest, profiles, reports, tagging
+from adtide.plans import activity, identity, ingest, profiles, reports, tagging
 
 
 def plan_text(df) -> str:
@@ -54,9 +54,14 @@ def test_top_tags_limit_runs_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_app_report_joins_aggregated_rows(spark, sf001):
-    text = formatted(reports.app_kpi_report(spark, sf001))
-    # The dictionary join sits above a partial aggregation of the log by app.
-    first_join = text.find("Join")
-    first_agg = text.find("HashAggregate")
-    assert first_join != -1 and first_agg != -1
+@pytest.mark.parametrize("job, node", [(reports.app_kpi_report, "Join"), (reports.business_area_kpi_report, "Join"),
+                                       (reports.kpi_cube_device, "Expand"), (reports.location_kpi_rollup, "Expand")])
+def test_log_is_aggregated_before_rows_are_joined_or_multiplied(spark, sf001, job, node):
+    lines = plan_text(job(spark, sf001)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "iseffective" in line)
+    top = next(i for i, line in enumerate(lines) if node in line)
+    assert any("HashAggregate" in line and "partial_count" in line for line in lines[top:scan])
+
+
+def test_spend_filter_reaches_the_scan(spark, sf001):
+    assert "EqualTo(iswin,1)" in formatted(activity.advertiser_daily_spend(spark, sf001))

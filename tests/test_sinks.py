@@ -73,9 +73,9 @@ def test_profile_store_upsert_is_idempotent_and_keeps_others(spark, sf001):
     assert _store_rows(spark, store) == once
     # Other dates are untouched.
     assert [r for r in once if r[1] != "20261107"] == [r for r in before if r[1] != "20261107"]
-    # The result equals the merge computed without writing.
-    merged = profiles.profile_store_upsert(spark, sf001)
-    assert once == sorted((r.user_id, r.date, r.tags) for r in merged.collect())
+    # A new table gets the same rows as a store that is changed in place.
+    for merged in (profiles.profile_store_upsert(spark, sf001), profiles.profile_store_upsert(spark, sf001, store_path=store)):
+        assert once == sorted((r.user_id, r.date, r.tags) for r in merged.collect())
 
 
 def test_partial_rerun_keeps_users_it_did_not_rebuild(spark):
