@@ -1,15 +1,15 @@
 """Removes passages that an earlier document already holds.
 
-Cut points lie at word starts where a gear rolling hash of the 16 bytes before
-them is the smallest among its neighbours. They depend on nearby text alone, so
-an insertion shifts no cut point beyond it. A chunk runs from one cut point to
-the first one at least ``min_words`` words later; chunks overlap, and every cut
-point starts one. A chunk is known by its 64-bit digest, which two different
-chunks out of 10**12 share with a probability of about 5e-8 per chunk.
+A chunk is a run of words of fixed length. Of every ``CHOICES`` chunks that start at
+neighbouring words, the one whose first 16 bytes have the smallest gear rolling hash is
+compared; so are the first and the last of a document. The choice depends on the words of
+these chunks alone, so two documents that share ``MIN_WORDS`` words in a row always share
+a compared chunk, whatever surrounds them. A chunk is known by its 64-bit digest, which two
+different chunks out of 10**12 share with a probability of about 5e-8 per chunk.
 
 Of equal chunks in several documents, the one in the document with the smallest
-id stays and the words of the others go. A passage of ``min_words`` plus about
-ten words is thus always found; up to ten words at either end of it can stay.
+id stays and the words of the others go. Up to ``CHOICES`` - 1 words at either end of a
+repeated passage can stay.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from adtide.llm.common import flat, map_batches, text_bytes
 from adtide.session import materialize
 
-MIN_WORDS = 38
-#: A cut point's hash is the smallest among this many word starts on either side.
-NEIGHBOURS = 2
+#: Repeated passages of this many words are always found; some are from ``CHOICES`` - 1 words fewer on.
+MIN_WORDS = 51
+#: One of so many neighbouring chunks is compared. More make fewer rows, but leave more words at a passage's ends.
+CHOICES = 8
 
 #: One random 16-bit number for each byte value; the seed fixes the chunks of stored digests.
 GEAR = np.random.default_rng(20240229).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -49,21 +50,18 @@ def chunks(text: bytes, min_words: int = MIN_WORDS) -> tuple[list[int], list[int
     word = np.concatenate(([False], ~IS_SPACE[data], [False]))
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    n = len(starts)
-    if n < min_words:
+    # The hashed bytes must lie inside the chunk, so with short chunks all are compared.
+    choices = CHOICES if min_words >= 2 * CHOICES else 1
+    length = min_words - choices + 1
+    n = len(starts) - length + 1
+    if n < 1:
         return [], [], []
-    h = gear_hashes(data)[starts - 1]
-    low = h.copy()
-    for k in range(1, NEIGHBOURS + 1):
-        low[k:] = np.minimum(low[k:], h[:-k])
-        low[:-k] = np.minimum(low[:-k], h[k:])
-    cut = h == low
-    cut[0] = True
-    cuts = np.append(np.flatnonzero(cut), n)
-    to = np.searchsorted(cuts, cuts[:-1] + min_words)
-    begin = cuts[:-1][to < len(cuts)]
-    stop = cuts[to[to < len(cuts)]]
-    first, last = starts[begin].tolist(), ends[stop - 1].tolist()
+    begin = np.array([0, n - 1])
+    if n >= choices:
+        h = gear_hashes(data)[np.minimum(starts[:n] + 15, len(data) - 1)]
+        begin = np.append(begin, np.arange(n - choices + 1) + np.lib.stride_tricks.sliding_window_view(h, choices).argmin(1))
+    begin = np.unique(begin)
+    first, last = starts[begin].tolist(), ends[begin + length - 1].tolist()
     view = memoryview(text)
     return first, last, [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(first, last)]
 

@@ -75,6 +75,15 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert len(left) <= 22 and set(texts[1].split()) - set(passage.split()) <= set(got[1].split())
 
 
+def test_every_passage_of_51_words_shares_a_chunk():
+    rng = random.Random(5)
+    for _ in range(1000):
+        passage = words(rng, 51)
+        one, two = (set(substring_dedup.chunks(f"{words(rng, rng.randint(1, 60))} {passage}\n{words(rng, 60)}".encode())[2])
+                    for _ in range(2))
+        assert one & two
+
+
 def test_near_links_connect_every_close_pair(spark, monkeypatch):
     rng = random.Random(2)
     values = [rng.getrandbits(64) for _ in range(60)]
