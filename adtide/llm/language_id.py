@@ -19,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from adtide.llm.common import map_batches, text_bytes
 from adtide.session import materialize
 
-#: About as many labelled texts, chosen by a hash, train the trigram counts.
-TRAINING_TEXTS = 20_000
-MAX_LANGUAGES = 60
+#: Each language's trigrams are counted in about as many of its texts, or in all if it has no more.
+TRAINING_TEXTS = 5_000
 TRIGRAMS = 65_521
 #: Neighbouring trigrams say much the same, so a text's log-likelihood counts for this share.
 TEXT_WEIGHT = 0.25
@@ -47,36 +47,42 @@ def trigrams(text: bytes) -> np.ndarray:
 
 @dataclass
 class TrigramModel:
-    """``weights[t, l]`` is the log-probability of trigram t in language l."""
+    """``weights[t, l]`` is the log-probability of trigram t in language l; 262 KB for each language."""
 
     languages: list[str]
     weights: np.ndarray
 
-    def score(self, text: bytes) -> list[float] | None:
+    def score(self, text: bytes) -> np.ndarray | None:
         """The text's weighted log-likelihood in each language; null without letters."""
         grams = trigrams(text)
         if not len(grams):
             return None
-        total = sum(self.weights[grams[at:at + 65_536]].sum(0, dtype=np.float64) for at in range(0, len(grams), 65_536))
-        return (TEXT_WEIGHT * total).tolist()
+        step = 1 + 4_000_000 // max(64, len(self.languages))
+        total = sum(self.weights[grams[at:at + step]].sum(0, dtype=np.float64) for at in range(0, len(grams), step))
+        return TEXT_WEIGHT * total
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> TrigramModel:
-    """Counts trigrams by language in about ``TRAINING_TEXTS`` of the rows with a language."""
+    """Counts trigrams in about ``TRAINING_TEXTS`` texts of every language that a row has.
+
+    A hash of the row's strings and whole numbers chooses them, so that copies under other ids are chosen apart.
+    """
+    hashed = [F.col(f"`{f.name}`") for f in labelled.schema if isinstance(f.dataType, (StringType, IntegralType))]
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.col(lang_col) != "")).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r.lang for r in sizes)
-    share = min(1.0, TRAINING_TEXTS / max(1, sum(r["count"] for r in sizes)))
-    sample = rows.where(F.col("lang").isin(languages) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(*hashed).alias("key"))
+    sizes = materialize(rows.groupBy("lang").count(), "language-sizes")
+    languages = sorted(r.lang for r in sizes.collect())
+    number = {lang: k for k, lang in enumerate(languages)}
+    sample = rows.join(F.broadcast(sizes), "lang").where(F.pmod("key", "count") < TRAINING_TEXTS).select("lang", "text")
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        seen = np.zeros((len(languages), TRIGRAMS), np.int64)
+        texts: dict[str, list[np.ndarray]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-            seen[languages.index(lang)] += np.bincount(trigrams(text), minlength=TRIGRAMS)
-        lang, gram = np.nonzero(seen)
-        return pa.RecordBatch.from_arrays([pa.array(lang.astype(np.int32)), pa.array(gram.astype(np.int32)), pa.array(seen[lang, gram])],
-                                          names=["lang", "gram", "n"])
+            texts.setdefault(lang, []).append(trigrams(text))
+        found = [(number[lang], *np.unique(np.concatenate(grams), return_counts=True)) for lang, grams in texts.items()]
+        lang = np.repeat([k for k, _, _ in found], [len(gram) for _, gram, _ in found]).astype(np.int32)
+        gram, n = (np.concatenate([np.empty(0, kind), *(f[at] for f in found)]).astype(kind) for at, kind in ((1, np.int32), (2, np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(lang), pa.array(gram), pa.array(n)], names=["lang", "gram", "n"])
 
     cells = map_batches(sample, count, "lang int, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((TRIGRAMS, len(languages)), 0.5)
@@ -84,17 +90,23 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     return TrigramModel(languages, np.log(counts / counts.sum(0)).astype(np.float32))
 
 
-def text_scores(model: TrigramModel, docs: DataFrame, text: Column) -> Column:
-    """Each text's score in every language of the model, as an array."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def text_scores(model: TrigramModel, docs: DataFrame, text: Column, declared: Column,
+                said: dict[str, np.ndarray] | None = None) -> Column:
+    """Each text's score in every language of the model, as an array.
+
+    ``said`` adds scores for what the text declares; those under '' are for all that it does not name.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model, said or {"": 0.0}))
 
     @F.arrow_udf("array<double>")
-    def scores(column: pa.Array) -> pa.Array:
-        model = shared.value
+    def scores(column: pa.Array, declared: pa.Array) -> pa.Array:
+        model, said = shared.value
         parts = (text_bytes(column[at:at + 500]) for at in range(0, len(column), 500))
-        return pa.array([model.score(t) for part in parts for t in part], pa.list_(pa.float64()))
+        found = (model.score(t) for part in parts for t in part)
+        return pa.array([None if x is None else x + said.get(d, said[""]) for x, d in zip(found, declared.to_pylist())],
+                        pa.list_(pa.float64()))
 
-    return scores(text)
+    return scores(text, declared)
 
 
 def host_of(url: Column) -> Column:
@@ -116,38 +128,39 @@ def identify(docs: DataFrame, model: TrigramModel, text: Column, declared: Colum
     is replaced. Repeated rows each count.
     """
     languages, wide = model.languages, len(model.languages)
-    evidence = F.struct(text_scores(model, docs, text).alias("scores"), F.coalesce(declared, F.lit("")).alias("declared"),
-                        F.coalesce(host, F.lit("")).alias("host"))
+    declared, host = F.coalesce(declared, F.lit("")), F.coalesce(host, F.lit(""))
     suffix = F.regexp_extract("host", r"\.([^.]+)$", 1)
-    seen = docs.select(evidence.alias("e")).select("e.*").select(
+    seen = docs.select(F.struct(text_scores(model, docs, text, declared).alias("scores"), declared.alias("declared"),
+                                host.alias("host")).alias("e")).select("e.*").select(
         F.array_position("scores", F.array_max("scores")).cast("int").alias("best"),
         F.when(F.col("declared").isin(languages), F.col("declared")).otherwise("").alias("declared"), "host")
     # Texts without letters leave only here, since a filter on the scores would have Spark compute them twice.
     seen = materialize(seen.groupBy("best", "declared", "host").count(), "language-counts").where("best is not null")
 
-    said = {(r.best, r.declared): r.n for r in seen.groupBy("best", "declared").agg(F.sum("count").alias("n")).collect()}
-    total = [sum(n for (best, _), n in said.items() if best == k + 1) for k in range(wide)]
-    log_said = {d: [float(np.log((said.get((k + 1, d), 0) + 1) / (total[k] + wide + 1))) for k in range(wide)]
-                for d in [*languages, ""]}
-    whole = [(n + 1) / (sum(total) + wide) for n in total]
+    said = {d: np.zeros(wide) for d in [*languages, ""]}
+    for r in seen.groupBy("best", "declared").agg(F.sum("count").alias("n")).collect():
+        said[r.declared][r.best - 1] = r.n
+    total = sum(said.values())
+    log_said = {d: np.log((n + 1) / (total + wide + 1)) for d, n in said.items()}
+    whole = F.array(*map(F.lit, ((total + 1) / (total.sum() + wide)).tolist()))
 
-    def counts() -> list[Column]:
-        return [F.sum(F.when(F.col("best") == k + 1, F.col("count")).otherwise(0)) for k in range(wide)]
+    def by(group: str) -> DataFrame:
+        """The number of texts in each language, as an array ``own`` for every value of ``group``."""
+        found = seen.withColumn("suffix", suffix).groupBy(group, "best").agg(F.sum("count").alias("n")).groupBy(group).agg(
+            F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("n"))
+        return found.select(group, F.transform(F.sequence(F.lit(1), F.lit(wide)), lambda k: F.coalesce(
+            F.try_element_at("n", k), F.lit(0).cast("long"))).alias("own"))
 
     def leaning(own: str, wider: Column) -> Column:
         texts = F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a + b)
         return F.zip_with(own, wider, lambda n, p: (n + PRIOR_TEXTS * p) / (texts + PRIOR_TEXTS))
 
-    by_host = seen.groupBy("host").agg(F.array(*counts()).alias("own")).withColumn("suffix", suffix)
-    by_suffix = seen.withColumn("suffix", suffix).groupBy("suffix").agg(F.array(*counts()).alias("all")).select(
-        "suffix", leaning("all", F.array(*map(F.lit, whole))).alias("wider"))
-    priors = materialize(by_host.join(by_suffix, "suffix").select(
+    by_suffix = by("suffix").select("suffix", leaning("own", whole).alias("wider"))
+    priors = materialize(by("host").withColumn("suffix", suffix).join(by_suffix, "suffix").select(
         F.col("host").alias("of_host"), leaning("own", F.col("wider")).alias("prior")), "host-priors")
 
-    table = F.create_map(*[x for d, row in log_said.items() for x in (F.lit(d), F.array(*map(F.lit, row)))])
-    said_here = F.coalesce(F.try_element_at(table, F.col("e.declared")), F.try_element_at(table, F.lit("")))
-    prior = F.coalesce("prior", F.array(*map(F.lit, whole)))
-    odds = F.zip_with(F.zip_with("e.scores", said_here, lambda a, b: a + b), prior, lambda a, p: a + F.log(p))
+    evidence = F.struct(text_scores(model, docs, text, declared, log_said).alias("scores"), host.alias("host"))
+    odds = F.zip_with("e.scores", F.coalesce("prior", whole), lambda a, p: a + F.log(p))
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), evidence.alias("e")).join(
         priors, F.col("e.host") == F.col("of_host"), "left").select("d", odds.alias("odds"))
     top = F.array_max("odds")

@@ -237,6 +237,20 @@ def test_language_of_held_out_texts(spark):
     assert language_id.host_of(F.lit("")) is not None
 
 
+def test_rare_languages_are_found_beside_common_ones(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 20)
+    rng = random.Random(6)
+    letters = {f"x{k:02}": rng.sample("abcdefghijklmnopqrstuvwxyz", 8) for k in range(70)}
+    rows = [(lang, " ".join("".join(rng.choices(own, k=5)) for _ in range(60))) for lang, own in letters.items()
+            for _ in range(2000 if lang == "x00" else 4 if lang == "x69" else 5)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string").coalesce(2)
+    model = language_id.train(docs)
+    assert model.languages == sorted(letters) and (np.ptp(model.weights, axis=0) > 1).all()
+    few = docs.where("lang != 'x00'")
+    found = language_id.identify(few, model, F.col("text"), F.col("lang"), F.lit("a.b")).collect()
+    assert len(found) == 344 and all(r.identified.language == r.lang for r in found)
+
+
 def test_hosts_and_declared_languages(spark):
     row = spark.range(1).select(language_id.host_of(F.lit("HTTPS://u:p@Www.A.de:80/x?y")).alias("h"),
                                 language_id.declared_in(F.lit("<!doctype html><HTML class=a lang='de-AT'>")).alias("d")).first()
