@@ -40,13 +40,15 @@ WORD = re.compile(r"[^ \t-\r]+")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-#: Each statistic and the least standard deviation it is judged by, so that a value most texts share allows for some.
+#: Each statistic and the least standard deviation it is judged by. Most texts have no symbols and repeat nothing, so
+#: their own spread is 0 and would reject every text with a single repeated line. Each statistic can still reject
+#: a text by itself: where the others have none, half a percent of symbols, 7 repeated lines or 41 % repeated words do.
 STATISTICS = {
-    "ln(1 + n_words)": 1.0,
+    "ln(1 + n_words)": 0.5,
     "ln(word_chars / n_words)": 0.1,
-    "ln(1 + 1000 * n_symbols / word_chars)": 0.6,
-    "ln(1 + n_dup_lines)": 0.6,
-    "n_repeat_words / n_words": 0.1,
+    "ln(1 + 1000 * n_symbols / word_chars)": 0.35,
+    "ln(1 + n_dup_lines)": 0.4,
+    "n_repeat_words / n_words": 0.08,
 }
 DIMENSIONS = len(STATISTICS)
 PAIRS = [(i, j) for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)]

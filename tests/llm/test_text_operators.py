@@ -223,6 +223,18 @@ def test_quality_counts_and_outliers(spark):
     assert all(got[i].base_failed and not got[i].kept for i in (2000, 2001, 2002))
 
 
+def test_each_statistic_rejects_a_text_by_itself(spark):
+    rng = random.Random(7)
+    passage = words(rng, 49)
+    odd = {"long": words(rng, 4000), "symbols": words(rng, 200).replace(" ", "# ", 24),
+           "lines": "\n".join(f"same\n{words(rng, 9)}" for _ in range(21)), "words": f"{passage} {words(rng, 102)} {passage}"}
+    odd["wide words"] = " ".join(a + b for a, b in zip(words(rng, 200).split(), words(rng, 200).split()))
+    rows = [(i, t, "en", "s") for i, t in enumerate([*odd.values(), *(words(rng, 200) for _ in range(300))])]
+    got = {r.doc_id: r for r in outliers.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert [name for i, name in enumerate(odd) if got[i].kept or got[i].base_failed] == []
+    assert all(got[i].kept for i in range(len(odd), len(rows)))
+
+
 def test_language_of_held_out_texts(spark):
     docs = jobs.read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
