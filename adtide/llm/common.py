@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adtide.session import materialize
 
 
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int = 1000) -> DataFrame:
@@ -24,6 +27,15 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch],
     return df.mapInArrow(run, schema)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: a number of its own for each row of ``docs``, and the row as a struct.
+
+    They are written and read back, since Spark could number the rows differently when it computes them again.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc")), "numbered-rows")
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The column's texts in UTF-8; null counts as an empty text."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]

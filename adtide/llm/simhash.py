@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtide.llm.common import map_batches, text_bytes
+from adtide.llm.common import map_batches, numbered, text_bytes
 from adtide.operators.components import connected_components
 from adtide.session import materialize
 
@@ -226,12 +226,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group, one row for each.
-
-    Rows without an id stay only where no row with an id is in their group; of rows that share an id one stays.
-    """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("first_id")).distinct()
-    kept = docs.join(first, F.col(id_col).eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates([id_col])
+    """One row of each near-duplicate group: the one with the smallest id, or any without an id if none has one."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text", shingle_words, max_bits)
+    ids = rows.select("row", F.col("doc")[id_col].alias("id"))
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    first = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id").agg(
+        F.min(order).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")

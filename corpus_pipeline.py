@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.llm import jobs, language_id, phrase_index, simhash, substring_dedup
+from adtide.llm.common import numbered
 from adtide.session import materialize
 from adtide.sources.tables import read_table
 
@@ -33,9 +34,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents with passages of the benchmark."""
-    found = phrase_index.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    bad = materialize(found.where(phrase_index.is_contaminated()).select(F.col("doc_id").alias("bad_id")), "contaminated")
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    rows = numbered(docs)
+    found = phrase_index.contamination(rows.select("row", "doc.text"), read_table(spark, tables_dir, "benchmark"), "row")
+    bad = materialize(found.where(phrase_index.is_contaminated()).select(F.col("doc_id").alias("row")), "contaminated")
+    return rows.join(bad, "row", "left_anti").select("doc.*")
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from adtide.llm import (crc32c, jobs, kd_shards, language_id, outliers, phrase_index, pieces, simhash, substring_dedup,
                         token_counts, token_records, warc)
 
@@ -120,6 +121,18 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_documents_without_or_with_shared_ids_stay(spark, tmp_path):
+    rng = random.Random(8)
+    a, b, c, d, item = (words(rng, 60) for _ in range(5))
+    docs = spark.createDataFrame([(None, a), (None, a), (None, b), (7, c), (7, d), (3, c), (None, d), (None, item)], "doc_id long, text string")
+    kept = simhash.keep_one_per_group(docs)
+    expected = [(None, a), (None, b), (3, c), (7, d), (None, item)]
+    assert kept.columns == docs.columns and sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, kept, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(map(str, expected[:-1]))
+
+
 def test_contamination_equals_a_scan(spark, monkeypatch):
     rng = random.Random(3)
     item = [words(rng, 20), "only three words", "", None, "the " * 15]
