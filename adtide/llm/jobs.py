@@ -28,7 +28,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without passages that an earlier document holds, and the bytes taken out."""
+    """Every document's text without passages that an earlier document or the same one already holds, and the bytes taken out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs, removed_col="n_removed")
 

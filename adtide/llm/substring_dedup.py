@@ -1,4 +1,4 @@
-"""Removes passages that an earlier document already holds.
+"""Removes passages that an earlier document, or the same one further up, already holds.
 
 A chunk is a run of words of fixed length. Of every ``CHOICES`` chunks that start at
 neighbouring words, the one whose first 16 bytes have the smallest gear rolling hash is
@@ -8,7 +8,8 @@ a compared chunk, whatever surrounds them. A chunk is known by its 64-bit digest
 different chunks out of 10**12 share with a probability of about 5e-8 per chunk.
 
 Of equal chunks in several documents, the one in the document with the smallest
-id stays and the words of the others go. Up to ``CHOICES`` - 1 words at either end of a
+id stays and the words of the others go. Within a document the first one stays, and later
+ones that do not overlap it go. Up to ``CHOICES`` - 1 words at either end of a
 repeated passage can stay.
 """
 
@@ -67,18 +68,25 @@ def chunks(text: bytes, min_words: int = MIN_WORDS) -> tuple[list[int], list[int
 
 
 def chunk_rows(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``(doc_id, digest, start, stop)`` for each chunk of each document that has an id."""
+    """``(doc_id, digest, start, stop, again)`` for each chunk of each document that has an id.
+
+    ``again`` marks chunks whose first equal in the same document ends before they start.
+    """
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [chunks(t, min_words) for t in text_bytes(batch.column(1))]
         joined = [np.array([x for f in found for x in f[k]], dtype) for k, dtype in enumerate((np.int32, np.int32, np.uint64))]
+        again = []
+        for begin, end, digests in found:
+            first_end: dict[int, int] = {}
+            again += [a >= first_end.setdefault(d, b) for a, b, d in zip(begin, end, digests)]
         ids = flat([len(f[0]) for f in found], batch.column(0))
         return pa.RecordBatch.from_arrays(
-            [ids, pa.array(joined[2].view(np.int64)), pa.array(joined[0]), pa.array(joined[1])],
-            names=["doc_id", "digest", "start", "stop"])
+            [ids, pa.array(joined[2].view(np.int64)), pa.array(joined[0]), pa.array(joined[1]), pa.array(again, pa.bool_())],
+            names=["doc_id", "digest", "start", "stop", "again"])
 
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return map_batches(source.where("doc_id is not null"), make, "doc_id long, digest long, start int, stop int")
+    return map_batches(source.where("doc_id is not null"), make, "doc_id long, digest long, start int, stop int, again boolean")
 
 
 def remove_spans(text: bytes, spans: list[dict]) -> bytes:
@@ -92,7 +100,7 @@ def remove_spans(text: bytes, spans: list[dict]) -> bytes:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, spans)`` for documents with passages that a document with a smaller id holds too.
+    """``(doc_id, spans)`` for documents with passages that a document with a smaller id, or their own text before, holds too.
 
     The chunks are cut twice rather than stored: first to find shared digests, then to find where they lie.
     The shared digests are written and read back, so that Spark can split the join where one passage is in
@@ -101,7 +109,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = chunk_rows(docs, id_col, text_col, min_words)
     first = found.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = materialize(first.where("first_id < last_id").select("digest", "first_id"), "shared-chunks")
-    later = found.join(shared, "digest").where("doc_id > first_id")
+    later = found.join(shared, "digest", "left").where("again or doc_id > first_id")
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 

@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes passages out of documents that an earlier document holds too."""
+    """Takes passages out of documents that an earlier document, or the same one before, holds too."""
     columns = [F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns]
     return substring_dedup.remove_repeats(docs).select(*columns)
 

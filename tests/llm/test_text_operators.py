@@ -76,6 +76,15 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert len(left) <= 22 and set(texts[1].split()) - set(passage.split()) <= set(got[1].split())
 
 
+def test_repeats_within_a_document_go(spark):
+    rng = random.Random(9)
+    passage, between = words(rng, 200), [words(rng, 20) for _ in range(4)]
+    text = " ".join(f"{b} {passage}" for b in between)
+    out = substring_dedup.remove_repeats(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")).collect()
+    assert len(out) == 2 and out[0] == out[1] and out[0].text.startswith(f"{between[0]} {passage} {between[1]}")
+    assert all(b in out[0].text for b in between) and len(out[0].text.split()) <= 280 + 3 * 14
+
+
 def test_every_passage_of_51_words_shares_a_chunk():
     rng = random.Random(5)
     for _ in range(1000):
