@@ -6,14 +6,16 @@ variable TOKENIZER_DIR names; the folder must exist on every executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm import (kd_shards, language_id, outliers, phrase_index, pieces, simhash, substring_dedup, token_counts,
-                        token_records, warc)
-from adtide.session import scratch_path
+from adtide.llm import (bottom_k, kd_shards, language_id, outliers, phrase_index, pieces, sharded_kmeans, simhash, substring_dedup,
+                        token_counts, token_records, warc)
+from adtide.session import materialize, scratch_path
 from adtide.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -21,6 +23,10 @@ BYTE_MODEL = "byte_bpe_50k.json"
 MAX_TOKENS = 4096
 END_ID = 0
 SHARDS = 24
+VECTOR_SIZE = 64
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+PAIR_WORDS = 2
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -122,3 +128,32 @@ def web_archive(spark: SparkSession, tables_dir: str, folder: str | None = None)
     return records.select(page("record_id").alias("page_id"), "payload_bytes",
                           F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"),
                           F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters the embeddings by Lloyd's method in whole numbers, from starting points that depend on ids alone.
+
+    Components are rounded down to 1/256. Vectors of another size, or with components that are no numbers, are left out.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
+    vectors = read_table(spark, tables_dir, "embeddings").where((F.size("embedding") == VECTOR_SIZE) & finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    vectors = materialize(vectors, "whole-vectors")
+    lot = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    first = vectors.orderBy(lot.asc_nulls_last(), "vector").limit(CLUSTERS).select("vector").collect()
+    start = np.array([r.vector for r in first], np.int64).reshape(-1, VECTOR_SIZE)
+    found, centroids = sharded_kmeans.cluster_vectors(vectors, start, CLUSTER_ROUNDS)
+    found = materialize(found, "clustered-vectors")
+
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = [(c, inertia.get(c, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, x.tolist())).encode()).hexdigest())
+                for c, x in enumerate(centroids)]
+    clusters = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document whose word pairs are those of another by at least 80 %, and whether it stays."""
+    found = bottom_k.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=PAIR_WORDS)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
