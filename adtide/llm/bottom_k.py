@@ -15,17 +15,19 @@ set. Equal sets are one node from there on.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtide.llm.common import map_batches, text_bytes
+from adtide.llm.common import map_batches, open_fs, text_bytes
 from adtide.operators.components import connected_components
-from adtide.session import materialize
+from adtide.session import materialize, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -34,6 +36,8 @@ SKETCH = 64
 MARGIN = 0.625
 #: So many different nodes are tried as the one that others of their lists are compared with.
 LEADERS = 4
+#: monotonically_increasing_id() has a task's number above these lowest bits.
+TASK_BITS = 33
 
 
 def shingle_set(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -50,24 +54,52 @@ def shingle_set(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``(row, doc_id, n_shingles, digest, sketch, hashes)`` per row: the digest and all hashes of its set, and its smallest hashes."""
+    """``(row, doc_id, text, n_shingles, digest, sketch)`` per row: a digest of its whole set, and its smallest hashes."""
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t, words) for t in text_bytes(batch.column(2))]
         return pa.RecordBatch.from_arrays([
-            batch.column(0), batch.column(1), pa.array(map(len, sets), pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets]),
-            pa.array([s[:SKETCH].view("<i8") for s in sets], pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets])],
-            names=["row", "doc_id", "n_shingles", "digest", "sketch", "hashes"])
+            *batch.columns, pa.array(map(len, sets), pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets]),
+            pa.array([s[:SKETCH].view("<i8") for s in sets], pa.list_(pa.int64()))],
+            names=["row", "doc_id", "text", "n_shingles", "digest", "sketch"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return map_batches(rows, make, "row long, doc_id long, n_shingles long, digest binary, sketch array<long>, hashes binary", 256)
+    return map_batches(rows, make, "row long, doc_id long, text string, n_shingles long, digest binary, sketch array<long>", 256)
+
+
+def shingle_sets(prints: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """``(row, hashes)``: all hashes of the texts of ``prints`` whose number is in ``rows``.
+
+    A number tells which task gave it out, in its upper bits. The wanted numbers are stored by that, so that a task looks up those of
+    its own part of the table and no other text has to be read by the join, or moved.
+    """
+    folder = scratch_path(rows.sparkSession, "wanted-rows")
+    rows.select("row", F.shiftright("row", TASK_BITS).alias("task")).repartition("task").write.partitionBy("task").parquet(folder)
+
+    def wanted(task: int) -> pa.Array:
+        system, path = open_fs(f"{folder}/task={task}")
+        if system.get_file_info(path).type == fs.FileType.NotFound:
+            return pa.array([], pa.int64())
+        return parquet.read_table(path, columns=["row"], filesystem=system, partitioning=None).column("row").combine_chunks()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, pa.Array] = {}
+        for batch in batches:
+            tasks = np.unique(batch.column(0).to_numpy() >> TASK_BITS).tolist()
+            known = {t: known[t] if t in known else wanted(t) for t in tasks}
+            batch = batch.filter(pc.is_in(batch.column(0), pa.concat_arrays(known.values())))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingle_set(t, words).tobytes() for t in text_bytes(batch.column(1))], pa.binary())],
+                                             names=["row", "hashes"])
+
+    return prints.select("row", "text").mapInArrow(pick, "row long, hashes binary")
 
 
 def inverted_lists(nodes: DataFrame) -> DataFrame:
     """``(value, node, n)``: the nodes that share a retained value, each only under the rarest of its values."""
-    values = nodes.select("node", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    values = nodes.select("node", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").count().where("count > 1")
-    own = values.join(shared, "value").groupBy("node", "n", "kept").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("own"))
+    own = values.join(shared, "value").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("own"))
+    own = own.join(nodes.select("node", "n", F.size("sketch").alias("kept")), "node")
     # Values that no other node has are the rarest of all.
     listed = F.floor(F.col("kept") / 2) + 1 - (F.col("kept") - F.size("own"))
     own = own.withColumn("listed", listed.cast("int")).where("listed > 0")
@@ -86,7 +118,7 @@ def compared(pairs: DataFrame, nodes: DataFrame, column: str, keep: Callable[[by
     return map_batches(pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b"), test, "a long, b long", 256)
 
 
-def similar_links(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, similarity: float) -> DataFrame:
+def similar_links(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, words: int, similarity: float) -> DataFrame:
     """The ``(a, b)`` of ``pairs`` whose full sets are similar enough."""
 
     def maybe(x: np.ndarray, y: np.ndarray) -> bool:
@@ -101,13 +133,12 @@ def similar_links(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, similar
         return 100 * both >= round(100 * similarity) * (len(x) + len(y) - both)
 
     likely = materialize(compared(pairs, nodes, "sketch", maybe), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    full = prints.select("row", "hashes").join(nodes.join(needed, "node").select("node", "row"), "row").select("node", "hashes")
-    return compared(likely, materialize(full, "shingle-sets"), "hashes", surely)
+    full = shingle_sets(prints, likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), words)
+    return compared(likely, materialize(full.withColumnRenamed("row", "node"), "shingle-sets"), "hashes", surely)
 
 
-def near_links(nodes: DataFrame, prints: DataFrame, similarity: float) -> DataFrame:
-    """``(a, b)`` links between similar nodes; every similar pair is a link itself or joined by a chain of links."""
+def near_links(nodes: DataFrame, prints: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``(a, b)`` links between similar nodes, which are numbers of rows with different sets; every similar pair is a link itself or joined by a chain of links."""
     lists = materialize(inverted_lists(nodes), "inverted-lists")
     close = F.least("n", "other_n") >= F.greatest("n", "other_n") * similarity - 1e-6
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
@@ -116,7 +147,7 @@ def near_links(nodes: DataFrame, prints: DataFrame, similarity: float) -> DataFr
     leaders = lists.groupBy("value").agg(F.min(F.struct(order, F.col("node").alias("other"), F.col("n").alias("other_n"))).alias("leader"))
     tried = lists.join(leaders.select("value", "leader.other", "leader.other_n"), "value").where(close & (F.col("node") != F.col("other")))
     tried = materialize(tried.select(*pair).distinct(), "first-pairs")
-    links = materialize(similar_links(tried, nodes, prints, similarity), "first-links")
+    links = materialize(similar_links(tried, nodes, prints, words, similarity), "first-links")
 
     groups = connected_components(links, "a", "b")
     grouped = lists.join(groups, "node", "left").select("value", "node", "n", F.coalesce("component", "node").alias("component"))
@@ -130,7 +161,7 @@ def near_links(nodes: DataFrame, prints: DataFrame, similarity: float) -> DataFr
     left = outside.join(others, "value").where(
         close & (F.col("component") != F.col("other_component")) & (F.col("in_largest") | (F.col("node") < F.col("other"))))
     left = materialize(left.select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "further-pairs")
-    return links.unionByName(similar_links(left, nodes, prints, similarity))
+    return links.unionByName(similar_links(left, nodes, prints, words, similarity))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -142,11 +173,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words have an empty set and no links. Rows without an id take part; a group of only such rows has a null ``component_id``.
     """
     prints = materialize(sketches(docs, id_col, text_col, shingle_words), "set-sketches")
-    sets = prints.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"))
-    nodes = sets.join(prints.select("row", F.col("n_shingles").alias("n"), "sketch"), "row").select(
-        F.col("row").alias("node"), "row", "digest", "first_id", "n", "sketch")
-    nodes = materialize(nodes, "distinct-sets")
-    groups = connected_components(near_links(nodes, prints, similarity), "a", "b")
+    sets = prints.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"))
+    nodes = materialize(sets.join(prints.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "sketch"), "node"), "distinct-sets")
+    groups = connected_components(near_links(nodes, prints, shingle_words, similarity), "a", "b")
     grouped = materialize(nodes.select("node", "digest", "first_id").join(groups, "node", "left").select(
         "digest", "first_id", F.coalesce("component", "node").alias("component")), "set-groups")
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
