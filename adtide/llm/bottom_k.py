@@ -8,7 +8,8 @@ set. Equal sets are one node from there on.
    enters the lists of just over half of its values. These are the rarest ones, which keeps values that many documents
    share out of the lists of all but those that consist of such values.
 2. First, every node of a list is compared with one node of that list. This joins large groups of copies with a number
-   of comparisons in proportion to their size. Then, only pairs of a list that are still in different groups are compared.
+   of comparisons in proportion to their size. Then, only pairs of a list that are still in different groups are compared,
+   those of long lists within tasks that return few links.
 3. For each pair, the sketch of the union of both sets estimates their similarity. Pairs that may be similar enough are
    compared by their full sets.
 """
@@ -22,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs, parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtide.llm.common import map_batches, open_fs, text_bytes
@@ -36,6 +37,9 @@ SKETCH = 64
 MARGIN = 0.625
 #: So many different nodes are tried as the one that others of their lists are compared with.
 LEADERS = 4
+#: Lists of more nodes than this are compared in tiles of about so many nodes.
+LIST = 64
+TILE = 512
 #: monotonically_increasing_id() has a task's number above these lowest bits.
 TASK_BITS = 33
 
@@ -153,15 +157,61 @@ def near_links(nodes: DataFrame, prints: DataFrame, words: int, similarity: floa
     grouped = lists.join(groups, "node", "left").select("value", "node", "n", F.coalesce("component", "node").alias("component"))
     grouped = materialize(grouped, "grouped-lists")
     sizes = grouped.groupBy("value", "component").count().groupBy("value").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
-    split = grouped.join(sizes.where("components > 1").select("value", "largest"), "value")
-    outside = split.where("component != largest").drop("largest")
-    others = split.select("value", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"),
-                          (F.col("component") == F.col("largest")).alias("in_largest"))
-    left = outside.join(others, "value").where(
-        close & (F.col("component") != F.col("other_component")) & (F.col("in_largest") | (F.col("node") < F.col("other"))))
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"), F.sum("count").alias("size"))
+    split = materialize(grouped.join(sizes.where("components > 1"), "value"), "split-lists")
+    short = split.where(F.col("size") <= LIST)
+    others = short.select("value", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+    left = short.join(others, "value").where(close & (F.col("component") != F.col("other_component")) & (F.col("node") < F.col("other")))
     left = materialize(left.select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "further-pairs")
-    return links.unionByName(similar_links(left, nodes, prints, words, similarity))
+    long = split.where(F.col("size") > LIST).select(F.col("largest").alias("around"), "node", "component").distinct()
+    return links.unionByName(similar_links(left, nodes, prints, words, similarity)).unionByName(
+        tile_links(materialize(long, "long-lists"), prints, words, similarity))
+
+
+def tile_links(rows: DataFrame, prints: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``(a, b)`` links from nodes outside of a large group to the nodes that share its lists, whether these are in the group or not.
+
+    ``rows`` has ``(around, node, component)``: the group that most of a node's list is in, and the node's own. Both sides are dealt into
+    tiles, and the sets of two tiles are compared in one task, which returns no more than one link from a node to each group.
+    """
+    outside = rows.where("component != around")
+    tiles = rows.groupBy("around").agg(F.ceil(F.count("*") / TILE).cast("int").alias("all_tiles"),
+                                       F.ceil(F.count_if(F.col("component") != F.col("around")) / TILE).cast("int").alias("outer_tiles"))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asked = outside.join(tiles, "around").select("around", "node", "component", F.lit(True).alias("asks"), own("outer_tiles").alias("i"), every("all_tiles").alias("j"))
+    held = rows.join(tiles.where("outer_tiles > 0"), "around").select(
+        "around", "node", "component", F.lit(False).alias("asks"), every("outer_tiles").alias("i"), own("all_tiles").alias("j"))
+    sets = materialize(shingle_sets(prints, rows.select(F.col("node").alias("row")).distinct(), words).withColumnRenamed("row", "node"), "shingle-sets")
+    percent = round(100 * similarity)
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, groups, asks = (table.column(c).to_numpy() for c in ("node", "component", "asks"))
+        hashes = [np.frombuffer(x, "<u8") for x in table.column("hashes").to_pylist()]
+        held = np.flatnonzero(~asks)
+        sizes = np.array([len(hashes[i]) for i in held])
+        found = []
+        if len(held):
+            kept, whole = ((np.concatenate([hashes[i][:n] for i in held]), np.repeat(np.arange(len(held)), np.minimum(sizes, n)))
+                           for n in (SKETCH, sizes.max()))
+        for i in np.flatnonzero(asks) if len(held) else ():
+            x = hashes[i]
+            likely = shared(x[:SKETCH], *kept, len(held)) >= MARGIN * similarity * np.minimum(min(len(x), SKETCH), sizes)
+            if likely.any():
+                both = shared(x, *whole, len(held))
+                near = held[likely & (100 * both >= percent * (len(x) + sizes - both)) & (groups[held] != groups[i])]
+                found += [(nodes[i], nodes[near[k]]) for k in np.unique(groups[near], return_index=True)[1]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    def shared(x: np.ndarray, values: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+        return np.bincount(owner[x[np.minimum(np.searchsorted(x, values), len(x) - 1)] == values], minlength=owners)
+
+    return asked.unionByName(held).join(sets, "node").groupBy("around", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,

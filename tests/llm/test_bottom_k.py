@@ -30,8 +30,10 @@ def edited(rng: random.Random, text: str, share: float) -> str:
     return " ".join(f"x{rng.random()}" if rng.random() < share else w for w in text.split())
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_groups_equal_those_of_all_pairs(spark, words):
+@pytest.mark.parametrize("words,list_size", [(2, 64), (5, 8)])
+def test_groups_equal_those_of_all_pairs(spark, words, list_size, monkeypatch):
+    monkeypatch.setattr(bottom_k, "LIST", list_size)
+    monkeypatch.setattr(bottom_k, "TILE", 20)
     rng = random.Random(words)
     word = lambda: "".join(rng.choices("abcdef", k=2))
     texts = [" ".join(word() for _ in range(rng.randint(1, 300))) for _ in range(60)]
@@ -40,7 +42,7 @@ def test_groups_equal_those_of_all_pairs(spark, words):
         texts.append(edited(rng, rng.choice(texts), rng.choice([0, 0.01, 0.03, 0.06])))
     passage = " ".join(word() for _ in range(60))
     texts += [f"{passage} {' '.join(word() for _ in range(rng.randint(5, 60)))}" for _ in range(40)]
-    texts += [edited(rng, texts[0] + " " + passage, 0.02) for _ in range(80)]
+    texts += [edited(rng, passage + " " + texts[0], rng.choice([0.02, 0.08])) for _ in range(80)]
     texts += ["", None, " \t", "One", "one", "one two", "ONE two", "É", "é", "a b a b a b", "a b a"]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
