@@ -133,6 +133,18 @@ def update_components(mapping: DataFrame, new_edges: DataFrame, src: str = "src"
     return untouched.unionByName(resolved)
 
 
+def keep_keys(present: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``(id, stable_id, previous_id)``: names the identities in ``present`` after those in ``earlier`` that they contain.
+
+    Both have ``(id, unified_id)``, and an earlier identity's ``unified_id`` is its key. An identity takes over the key of the
+    earlier one with the most IDs, the smallest key among equals; without earlier ones, it keeps its own ``unified_id``.
+    """
+    joined = materialize(present.join(earlier.select("id", F.col("unified_id").alias("previous_id")), "id", "left"), "joined-identities")
+    sizes = joined.where("previous_id is not null").groupBy("unified_id", "previous_id").agg(F.count("*").alias("ids"))
+    kept = sizes.groupBy("unified_id").agg(F.min(F.struct(-F.col("ids"), "previous_id"))["previous_id"].alias("kept"))
+    return joined.join(kept, "unified_id", "left").select("id", F.coalesce("kept", "unified_id").alias("stable_id"), "previous_id")
+
+
 def suspicious_hub_ids(log: DataFrame, min_partners: int = 20) -> DataFrame:
     """IDs sharing events with at least ``min_partners`` distinct other IDs.
 

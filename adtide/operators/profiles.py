@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from adtide.operators.identity import id_list, with_primary_user
 from adtide.operators.identity import identity_components
 from adtide.operators.tags import Tagger, business_area_tagger, event_tags, standard_taggers, stop_characters, tag_array
+from adtide.session import materialize
 
 
 def device_user_profiles(log: DataFrame, taggers: list[Tagger]) -> DataFrame:
@@ -112,3 +113,15 @@ def profile_changes(store: DataFrame, before: str, after: str) -> DataFrame:
         "user_id", "tag", F.when(F.col("a") == 1, "added").otherwise("removed").alias("change"))
 
 
+def clicker_tag_index(profiles: DataFrame, clickers: DataFrame) -> DataFrame:
+    """Per tag: users that hold it, clickers among them, and how much more common it is among clickers than among all users.
+
+    ``profiles`` has one row per ``user_id`` and ``tag``, ``clickers`` one per ``user_id``. An index of 1 means equally common.
+    """
+    marked = profiles.select("user_id", "tag").join(clickers.select("user_id", F.lit(True).alias("clicks")), "user_id", "left")
+    marked = materialize(marked, "marked-profiles")
+    everyone = marked.groupBy("user_id").agg(F.max("clicks").alias("clicks")).agg(F.count("*").alias("users"), F.count_if("clicks").alias("clickers")).first()
+    tags = marked.groupBy("tag").agg(F.count("*").alias("users"), F.count_if("clicks").alias("clickers"))
+    if not everyone.clickers:
+        return tags.withColumn("click_index", F.lit(None).cast("double"))
+    return tags.withColumn("click_index", (F.col("clickers") / everyone.clickers) / (F.col("users") / everyone.users))

@@ -51,16 +51,26 @@ def _label(code: Column, labels: list[tuple[int, str]]) -> Column:
     return expr.otherwise(F.lit(OTHER_LABEL))
 
 
+def client_label() -> Column:
+    """The name of the OS code in ``client``."""
+    return _label(F.col("client"), CLIENT_LABELS)
+
+
+def device_type_label() -> Column:
+    """The name of the code in ``devicetype``."""
+    return _label(F.col("devicetype"), DEVICE_TYPE_LABELS)
+
+
 def client_os_report(log: DataFrame) -> DataFrame:
     """KPIs per OS code, labelled android, ios, wp or other."""
     r = kpi_report(log, ["client"])
-    return r.select(_label(F.col("client"), CLIENT_LABELS).alias("client"), *KPI_COLUMNS)
+    return r.select(client_label().alias("client"), *KPI_COLUMNS)
 
 
 def device_type_report(log: DataFrame) -> DataFrame:
     """KPIs per device-type code, labelled phone, tablet or other."""
     r = kpi_report(log, ["devicetype"])
-    return r.select(_label(F.col("devicetype"), DEVICE_TYPE_LABELS).alias("devicetype"), *KPI_COLUMNS)
+    return r.select(device_type_label().alias("devicetype"), *KPI_COLUMNS)
 
 
 def ad_platform_report(log: DataFrame) -> DataFrame:

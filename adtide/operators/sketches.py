@@ -3,6 +3,8 @@
 - Distinct counts use mergeable HLL sketches (``hll_sketch_agg``): exact while a
   group is small, about 0.8% relative standard error beyond. Sketches can be
   built per fine key, joined to side tables and unioned by a coarser key.
+- The reach of several groups together comes from theta sketches, which can also be intersected. The estimated number of members
+  that two groups share is off by about 0.8% of the number that either has.
 - Quantiles use Spark's Greenwald-Khanna based ``percentile_approx`` with rank
   error at most ``n / accuracy``.
 - Heavy hitters use Misra-Gries summaries of ``k`` counters built per task over
@@ -23,6 +25,8 @@ from adtide.session import materialize
 
 # HLL sketches with 2^14 buckets: about 0.8% relative standard error; small groups stay exact.
 HLL_LG_K = 14
+# Theta sketches keep up to 2^14 hashes of 8 bytes; groups of fewer members stay exact.
+THETA_LG_K = 14
 
 
 def distinct_sketches(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -85,3 +89,23 @@ def heavy_hitters(items: DataFrame, column: str, share: float, k: int = 1000) ->
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("est"))
     keep = merged.where(F.col("est") >= F.lit((share - err) * grand_total))
     return keep.select(F.col("item").alias(column), F.col("est").cast("double").alias("occurrences"))
+
+
+def member_sketches(members: DataFrame, key: str, member: str) -> DataFrame:
+    """``(key, sketch)``: a theta sketch of the distinct ``member`` of each ``key``, small enough to store."""
+    return members.groupBy(key).agg(F.theta_sketch_agg(member, THETA_LG_K).alias("sketch"))
+
+
+def common_members(sketches: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One row with the estimated ``members`` that all of ``values`` have in common; 0 if one of them has no sketch."""
+    found = sketches.where(F.col(key).isin(values)).agg(F.count("*").alias("n"), F.theta_intersection_agg("sketch").alias("sketch"))
+    return found.select(F.when(F.col("n") == len(set(values)), F.theta_sketch_estimate("sketch")).otherwise(F.lit(0)).cast("long").alias("members"))
+
+
+def pair_members(sketches: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """``(first, second, both, either)``: estimated members in common and in total, for each of a few ``values`` with every other key."""
+    few = F.broadcast(sketches.where(F.col(key).isin(values)).select(F.col(key).alias("first"), F.col("sketch").alias("first_sketch")))
+    pairs = few.join(sketches, few["first"] != sketches[key])
+    return pairs.select("first", F.col(key).alias("second"),
+                        F.theta_sketch_estimate(F.theta_intersection("first_sketch", "sketch")).cast("long").alias("both"),
+                        F.theta_sketch_estimate(F.theta_union("first_sketch", "sketch", THETA_LG_K)).cast("long").alias("either"))

@@ -131,3 +131,31 @@ def identity_components_incremental(spark: SparkSession, tables_dir: str, store_
     updated = I.update_components(stored, I.identity_edges(log.where(~early)))
     updated.write.mode("errorifexists").parquet(f"{base}/v2")
     return spark.read.parquet(f"{base}/v2")
+
+
+def stable_identity_keys(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         split_date: str = INCREMENTAL_SPLIT_DATE) -> DataFrame:
+    """Daily job: the key of every ID's identity, which stays the same while new IDs join.
+
+    Resolves the log rows validly dated before ``split_date`` and stores their keys, then names the identities of the whole log after
+    them. Writes ``keys-before``, ``keys`` and ``retired-keys`` (each with its replacement) to ``folder``, by default a new one under
+    the checkpoint folder.
+    """
+    folder = folder or scratch_path(spark, "identity-keys")
+    log = read_ad_log(spark, tables_dir)
+    early = request_time(F.col("requestdate")).isNotNull() & (F.col("requestdate") < split_date)
+    I.identity_components(log.where(early)).write.mode("errorifexists").parquet(f"{folder}/keys-before")
+    I.keep_keys(I.identity_components(log), spark.read.parquet(f"{folder}/keys-before")).write.mode("errorifexists").parquet(f"{folder}/keys")
+    keys = spark.read.parquet(f"{folder}/keys")
+    keys.where("previous_id != stable_id").select(F.col("previous_id").alias("retired_id"), "stable_id").distinct().write.mode(
+        "errorifexists").parquet(f"{folder}/retired-keys")
+    return keys
+
+
+STABLE_IDENTITY_KEYS_SQL = f"""
+WITH p AS (SELECT * FROM ({IDENTITY_COMPONENTS_SQL.replace("FROM ad_log", f"FROM (SELECT * FROM ad_log WHERE {q.req_time()} < '{INCREMENTAL_SPLIT_DATE}')")})),
+j AS (SELECT c.id, c.unified_id, p.unified_id AS previous_id FROM ({IDENTITY_COMPONENTS_SQL}) c LEFT JOIN p ON c.id = p.id),
+k AS (SELECT unified_id, arg_min(previous_id, {{'n': -n, 'k': previous_id}}) AS kept
+      FROM (SELECT unified_id, previous_id, count(*) AS n FROM j WHERE previous_id IS NOT NULL GROUP BY ALL) GROUP BY unified_id)
+SELECT j.id, coalesce(k.kept, j.unified_id) AS stable_id, j.previous_id FROM j LEFT JOIN k ON j.unified_id = k.unified_id
+"""

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from adtide.operators import geo as G
 from adtide.operators import identity as I
 from adtide.operators import profiles as P
+from adtide.operators import sketches as S
 from adtide.operators import tags as T
+from adtide.operators.clicks import is_click
 from adtide.plans import sqlparts as q
 from adtide.plans.tagging import _AD_SPACE, _APP, _CHANNEL, _DEVICE, _KEYWORDS, _LOCATION, _AREA, _STOP
 from adtide.plans.identity import IDENTITY_COMPONENTS_SQL
-from adtide.session import materialize
+from adtide.schema import CARRIER_OTHER_TAG, CARRIER_TAGS, CLIENT_OTHER_TAG, CLIENT_TAGS, NETWORK_OTHER_TAG, NETWORK_TAGS
+from adtide.session import materialize, scratch_path
 from adtide.sources.dictionaries import app_dictionary
 from adtide.sources.stores import merge_profiles, read_profile_store, upsert_profiles
 from adtide.sources.tables import read_ad_log, read_table
@@ -202,3 +205,31 @@ u AS (SELECT user_id FROM profile_store WHERE date IN ('{CHANGE_DATES[0]}', '{CH
 SELECT user_id, tag, CASE WHEN max(date) = '{CHANGE_DATES[1]}' THEN 'added' ELSE 'removed' END AS change
 FROM t WHERE user_id IN (SELECT user_id FROM u) GROUP BY user_id, tag HAVING count(*) = 1
 """
+
+
+def clicker_tag_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which profile tags are more common among users who click than among all users."""
+    clickers = I.with_primary_user(read_ad_log(spark, tables_dir).where(is_click())).select("user_id").distinct()
+    return P.clicker_tag_index(device_user_profiles(spark, tables_dir), clickers)
+
+
+CLICKER_TAG_INDEX_SQL = f"""
+WITH p AS ({DEVICE_USER_PROFILES_SQL}),
+c AS (SELECT DISTINCT {q.primary_user()} AS user_id FROM ad_log WHERE requestmode = 3 AND iseffective = 1),
+m AS (SELECT user_id, tag, user_id IN (SELECT user_id FROM c WHERE user_id IS NOT NULL) AS clicks FROM p)
+SELECT tag, count(*)::BIGINT AS users, count_if(clicks)::BIGINT AS clickers,
+  (count_if(clicks) / (SELECT nullif(count(DISTINCT user_id), 0) FROM m WHERE clicks)) / (count(*) / (SELECT count(DISTINCT user_id) FROM m)) AS click_index
+FROM m GROUP BY tag
+"""
+
+
+def tag_pair_reach(spark: SparkSession, tables_dir: str, sketch_path: str | None = None) -> DataFrame:
+    """Estimates how many users hold a device tag and another tag, both or either of them.
+
+    One sketch per tag is stored at ``sketch_path``, by default in a new folder under the checkpoint folder. From there,
+    :func:`adtide.operators.sketches.common_members` answers for any other tags without reading the log.
+    """
+    path = sketch_path or scratch_path(spark, "tag-sketches")
+    S.member_sketches(device_user_profiles(spark, tables_dir), "tag", "user_id").write.mode("errorifexists").parquet(path)
+    codes = [code for _, code in CLIENT_TAGS + NETWORK_TAGS + CARRIER_TAGS] + [CLIENT_OTHER_TAG, NETWORK_OTHER_TAG, CARRIER_OTHER_TAG]
+    return S.pair_members(spark.read.parquet(path), "tag", codes).toDF("device_tag", "tag", "both_users", "any_users")
