@@ -110,23 +110,28 @@ def token_record_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places every document in one of ``SHARDS`` shards of nearly equal bytes."""
     placed = kd_shards.shard_documents(read_table(spark, tables_dir, "documents"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("int").alias("slot"),
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
 def web_archive(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Writes every page to web archives, by default in the checkpoint folder, and reads their headers back."""
+    """Writes every page to web archives, by default in the checkpoint folder, and reads them back.
+
+    Raises an error if a stored payload is not what its headers say.
+    """
     folder = folder or scratch_path(spark, "web-archive")
     warc.write_pages(read_table(spark, tables_dir, "pages"), folder)
     warc.register(spark)
-    columns = "record_id string, type string, payload_digest string, refers_to string, payload_bytes long"
+    columns = "record_id string, type string, payload_digest string, refers_to string, payload_bytes long, payload binary"
     records = spark.read.format("warc").schema(columns).load(folder)
 
     def page(column: str) -> Column:
         return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
-    return records.select(page("record_id").alias("page_id"), "payload_bytes",
-                          F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"),
+    digest = F.regexp_replace("payload_digest", "^sha256:", "")
+    whole = (F.col("type") == "revisit") | ((F.sha2("payload", 256) == digest) & (F.octet_length("payload") == F.col("payload_bytes")))
+    checked = F.when(whole, digest).otherwise(F.raise_error(F.concat(F.lit("damaged payload in "), "record_id")))
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", checked.alias("payload_digest"),
                           F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
 
 

@@ -13,7 +13,7 @@ DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtide.session import materialize
@@ -26,9 +26,17 @@ ROW_BYTES = 8
 NUMBERED_ROWS = 50_000
 
 
-def text_value(text: Column) -> Column:
-    """A number in the order of the text's first six bytes."""
-    return F.conv(F.hex(F.rpad(text.cast("binary"), 6, F.lit(b"\0"))), 16, 10).cast("double")
+def ordered_numbers(rows: DataFrame, column: str) -> DataFrame:
+    """``(column, number)``: the distinct values numbered in their order from 0 without gaps.
+
+    They are sorted in parallel. Each task numbers its own, and the tasks' counts give where each begins.
+    """
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    values = materialize(values.select(column, F.monotonically_increasing_id().alias("id")), "ordered-values").select(
+        column, F.shiftright("id", 33).alias("task"), F.col("id").bitwiseAND(F.lit((1 << 33) - 1)).alias("within"))
+    counts = values.groupBy("task").count()
+    begins = counts.select("task", (F.sum("count").over(Window.orderBy("task")) - F.col("count")).alias("begin"))
+    return values.join(begins, "task").select(column, (F.col("begin") + F.col("within")).alias("number"))
 
 
 def kd_shards(rows: DataFrame, dimensions: list[str], size: str, key: str, shards: int) -> DataFrame:
@@ -109,6 +117,9 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     size = (F.octet_length(text) + ROW_BYTES).cast("long")
     rows = materialize(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), size.alias("size"), F.crc32(text).alias("text_crc32"),
-        text_value(F.col("lang")).alias("lang"), text_value(F.col("source")).alias("source"), F.log2(size).alias("length")), "shard-rows")
+        "lang", "source", F.log2(size).alias("length")), "shard-rows")
+    for column in ("lang", "source"):
+        rows = rows.join(ordered_numbers(rows, column), column, "left").drop(column).withColumnRenamed("number", column)
+    rows = materialize(rows, "shard-rows")
     placed = kd_shards(rows, ["lang", "source", "length"], "size", "doc_id", shards)
     return with_slots(placed.select("doc_id", "size", "text_crc32", "shard"), "shard", "doc_id")

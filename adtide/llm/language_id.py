@@ -84,6 +84,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
         gram, n = (np.concatenate([np.empty(0, kind), *(f[at] for f in found)]).astype(kind) for at, kind in ((1, np.int32), (2, np.int64)))
         return pa.RecordBatch.from_arrays([pa.array(lang), pa.array(gram), pa.array(n)], names=["lang", "gram", "n"])
 
+    if not languages:
+        return TrigramModel([], np.empty((TRIGRAMS, 0), np.float32))
     cells = map_batches(sample, count, "lang int, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((TRIGRAMS, len(languages)), 0.5)
     counts[cells["gram"].to_numpy(), cells["lang"].to_numpy()] += cells["n"].to_numpy()
@@ -123,11 +125,13 @@ def identify(docs: DataFrame, model: TrigramModel, text: Column, declared: Colum
              into: str = "identified") -> DataFrame:
     """``docs`` with a column ``into``: struct of ``language`` and ``confidence``, the language's posterior chance.
 
-    Both are null for texts without letters, null texts included. A missing declaration or host counts as a value
+    Both are null for texts without letters, null texts included, and for all texts if the model has no language. A missing declaration or host counts as a value
     of its own. The address suffix is what follows the host's last dot. A column that is already named ``into``
     is replaced. Repeated rows each count.
     """
     languages, wide = model.languages, len(model.languages)
+    if not languages:
+        return docs.withColumn(into, F.lit(None).cast("struct<language string, confidence double>"))
     declared, host = F.coalesce(declared, F.lit("")), F.coalesce(host, F.lit(""))
     suffix = F.regexp_extract("host", r"\.([^.]+)$", 1)
     seen = docs.select(F.struct(text_scores(model, docs, text, declared).alias("scores"), declared.alias("declared"),

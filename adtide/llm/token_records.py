@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -96,7 +96,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                   text_col: str = "text") -> DataFrame:
     """Writes every row's ids and ``end_id``, in ascending order of the documents' ids; returns the offset index.
 
-    The index has ``path, doc_id, offset, size, n_tokens`` and ``start``, the number of ids in all records before.
+    The index is stored in ``folder``/index, where :func:`stored_index` finds it later. It has ``path, doc_id, offset, size, n_tokens`` and ``start``, the number of ids in all records before.
     Null texts are empty. Rows without an id come first, and repeated rows have a record each. ``folder`` lies on
     storage that all executors share.
     """
@@ -126,8 +126,14 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     # One row per file; file names sort like the id ranges.
     files = index.groupBy("path").agg(F.sum("n_tokens").alias("n")).select(
         "path", (F.sum("n").over(Window.orderBy("path")) - F.col("n")).alias("file_start"))
-    return index.join(files, "path").select("path", "doc_id", "offset", "size", "n_tokens",
-                                            (F.col("file_start") + F.col("before")).alias("start"))
+    index.join(files, "path").select("path", "doc_id", "offset", "size", "n_tokens", (F.col("file_start") + F.col("before")).alias("start")).write.mode(
+        "errorifexists").parquet(f"{folder}/index")
+    return stored_index(docs.sparkSession, folder)
+
+
+def stored_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the record files in ``folder``."""
+    return spark.read.parquet(f"{folder}/index")
 
 
 def read_records(index: DataFrame, tokenizer_path: str) -> DataFrame:

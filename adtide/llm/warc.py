@@ -59,6 +59,8 @@ def write_pages(pages: DataFrame, folder: str, date: str | None = None) -> int:
     refer to it. Null html is an empty payload, and a null page id has the record id ``<urn:page:>``. Repeated rows
     are records of their own. ``folder`` lies on storage that all executors share.
     """
+    system, path = open_fs(folder)
+    system.create_dir(path, recursive=True)
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
@@ -110,7 +112,9 @@ class WarcReader(DataSourceReader):
         return all((value := headers.get(name)) is not None and (value in x if kind == "in" else value.startswith(x))
                    for name, tests in self.wanted.items() for kind, x in tests)
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # without any file, Spark still runs one task
+            return
         system, path = open_fs(partition.value)
         raw = io.BufferedReader(system.open_input_file(path), 1 << 20)
         schema, columns = to_arrow_schema(self.schema), self.schema.names

@@ -16,8 +16,11 @@ from adtide.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told."""
-    found = language_id.identify(docs, language_id.train(docs), F.col("text"), F.col("lang"), F.col("source"))
+    """Keeps documents whose language can be told; all of them if none says its language, so that there is nothing to learn from."""
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify(docs, model, F.col("text"), F.col("lang"), F.col("source"))
     return found.where(language_id.is_identified()).select(*docs.columns)
 
 
@@ -27,9 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes passages out of documents that an earlier document, or the same one before, holds too."""
-    columns = [F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns]
-    return substring_dedup.remove_repeats(docs).select(*columns)
+    """Takes passages out of documents that another document, or the same one before, holds too.
+
+    Documents are told apart by id and text together, since ids can be missing or shared. One copy of each passage stays.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("of"), "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return substring_dedup.remove_repeats(rows, "of").select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

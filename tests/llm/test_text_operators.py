@@ -52,6 +52,17 @@ def test_pieces_equal_the_library(spark, odd, model):
     assert pieces.piece_model(model).decode([3 + 200]) == library.decode([3 + 200])
 
 
+def test_pieces_of_made_up_words_and_ids_equal_the_library(model, monkeypatch):
+    monkeypatch.setattr(pieces, "KEPT_SEGMENTS", 500)
+    library, own, rng = sentencepiece.SentencePieceProcessor(model_file=model), pieces.PieceModel(model), random.Random(4)
+    for _ in range(8):
+        texts = ["".join(rng.choices("eeeettaoinshr  ▁ü日語🙂\n\t.1", k=rng.choice([0, 1, 5, 60, 400]))) for _ in range(60)]
+        assert [np.frombuffer(x, "<i4").tolist() for x in own.encode_all(texts)] == library.encode(texts)
+    for _ in range(2000):
+        ids = [rng.choice([rng.randrange(260), rng.randrange(32_000)]) for _ in range(rng.randint(0, 6))]
+        assert own.decode(ids) == library.decode(ids)
+
+
 def test_token_counts_join_rare_words(spark, odd, model, monkeypatch):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     for frequent in (0, 3, 1000):
