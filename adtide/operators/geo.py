@@ -8,20 +8,26 @@ fixes written with different precision share one lookup entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adtide.functions.geohash import with_geohash
+from adtide.functions.geohash import cell_centre, is_geohash, with_geohash
 from adtide.functions.numbers import read_coordinate
 from adtide.functions.text import is_blank, not_blank
 from adtide.schema import BOX_LAT, BOX_LONG
+from adtide.session import materialize
 
 RESPONSE_SCHEMA = "status: int, result: struct<business: string, pois: array<struct<tag: string>>>"
 JSONP_PREFIX = "renderReverse&&renderReverse("
 
 
 SERVICE_BOX = (BOX_LAT, BOX_LONG)
+EARTH_KM = 6371.0
+#: Sides of the cubes in which neighbours are looked for, in earth radii: from about 400 m up to all of the earth.
+NEAR_SIDES = [2.0 ** -14, 2.0 ** -11, 2.0 ** -8, 2.0 ** -5, 2.0 ** -2, 2.0]
 
 
 def in_box(lat_d, lon_d, box=SERVICE_BOX):
@@ -133,3 +139,50 @@ def busiest_cells(log: DataFrame, n: int = 100) -> DataFrame:
 def named_areas(areas: DataFrame) -> DataFrame:
     """One row per cell that has a non-blank ``business_area``."""
     return areas.where(not_blank("business_area")).groupBy("geohash").agg(F.max("business_area").alias("business_area"))
+
+
+def _on_sphere(cells: DataFrame) -> DataFrame:
+    """Adds the centre of ``geohash`` as ``lat`` and ``lon`` in radians and as a point ``xyz`` on the unit sphere."""
+    lat, lon = cell_centre(F.col("geohash"))
+    cells = cells.withColumns({"lat": F.radians(lat), "lon": F.radians(lon)})
+    return cells.withColumn("xyz", F.array(F.cos("lat") * F.cos("lon"), F.cos("lat") * F.sin("lon"), F.sin("lat")))
+
+
+def nearest_cells(cells: DataFrame, known: DataFrame, sides: list[float] = NEAR_SIDES) -> DataFrame:
+    """For each distinct ``geohash`` of ``cells``, the nearest one of ``known`` (``geohash``, ``business_area``) and its distance in km.
+
+    Distances are great-circle distances between centres. Those that are equal to the millimetre tie, and the smallest cell wins.
+    Without known cells, the other columns are null.
+
+    Space is cut into cubes, which know neither poles nor a date line. A cell looks for known ones in its own cube and those around it.
+    What lies outside of these is at least a cube's side away, so a nearer find is final. The others look again in larger cubes.
+    """
+    known = materialize(_on_sphere(known.where(is_geohash(F.col("geohash"))).select(F.col("geohash"), "business_area")), "known-cells")
+    left = materialize(_on_sphere(cells.select("geohash").where("geohash is not null").distinct()), "cells-without-area")
+    a = F.pow(F.sin((F.col("lat") - F.col("near.lat")) / 2), 2) + F.cos("lat") * F.cos("near.lat") * F.pow(F.sin((F.col("lon") - F.col("near.lon")) / 2), 2)
+    distance = 2 * EARTH_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    found = None
+    for side in sides:
+        def cube(xyz: Column, by: tuple[int, ...] = (0, 0, 0)) -> Column:
+            return F.array(*[F.floor(xyz[i] / side) + by[i] for i in range(3)])
+
+        around = F.explode(F.array(*[cube(F.col("xyz"), by) for by in product((-1, 0, 1), repeat=3)]))
+        asked = left.withColumn("cube", around)
+        held = known.select(cube(F.col("xyz")).alias("cube"), F.struct("geohash", "lat", "lon", "business_area").alias("near"))
+        best = asked.join(held, "cube").groupBy("geohash").agg(
+            F.min(F.struct(F.round(distance * 1e6).alias("mm"), F.col("near.geohash").alias("nearest_geohash"), F.col("near.business_area").alias("business_area"),
+                           distance.alias("distance_km"))).alias("best"))
+        # A chord is shorter than its arc: an arc of this length has a chord of at most one side, with room for ties.
+        sure = F.lit(True) if side >= 2 else F.col("best.distance_km") < side * EARTH_KM - 1e-5
+        best = materialize(best.where(sure), "nearest-cells")
+        found = best if found is None else found.unionByName(best)
+        left = materialize(left.join(best, "geohash", "left_anti"), "cells-without-area")
+    return found.select("geohash", "best.nearest_geohash", "best.business_area", "best.distance_km").unionByName(
+        left.select("geohash", *[F.lit(None).cast(t).alias(c) for c, t in (("nearest_geohash", "string"), ("business_area", "string"), ("distance_km", "double"))]))
+
+
+def nearest_business_areas(log: DataFrame, areas: DataFrame) -> DataFrame:
+    """For every map cell of the log without a business area, the nearest cell that has one."""
+    known = named_areas(areas)
+    cells = event_cells(log.select("lat", "long")).select("geohash").distinct().join(known, "geohash", "left_anti")
+    return nearest_cells(cells, known)

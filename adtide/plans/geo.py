@@ -122,3 +122,8 @@ SELECT (row_number() OVER (ORDER BY events DESC, geohash))::INTEGER AS cell_rank
 FROM (SELECT {q.cell()} AS geohash, count(*)::BIGINT AS events FROM ad_log GROUP BY 1)
 WHERE geohash IS NOT NULL ORDER BY events DESC, geohash LIMIT 100
 """
+
+
+def nearest_business_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest known business area for every map cell of the log that has none."""
+    return G.nearest_business_areas(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "business_areas"))

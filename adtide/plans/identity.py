@@ -159,3 +159,8 @@ k AS (SELECT unified_id, arg_min(previous_id, {{'n': -n, 'k': previous_id}}) AS
       FROM (SELECT unified_id, previous_id, count(*) AS n FROM j WHERE previous_id IS NOT NULL GROUP BY ALL) GROUP BY unified_id)
 SELECT j.id, coalesce(k.kept, j.unified_id) AS stable_id, j.previous_id FROM j LEFT JOIN k ON j.unified_id = k.unified_id
 """
+
+
+def split_merged_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unified identities, split where a few weak links have merged the devices of several persons."""
+    return I.split_merged_identities(read_ad_log(spark, tables_dir))
