@@ -34,8 +34,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Documents are told apart by id and text together, since ids can be missing or shared. One copy of each passage stays.
     """
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("of"), "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in new])
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("of"), "text", rest.alias("doc"))
     return substring_dedup.remove_repeats(rows, "of").select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
