@@ -118,11 +118,16 @@ GROUP BY c.unified_id, tag
 UNIFIED_USER_PROFILES_SQL = _unified_sql("business_areas")
 
 
-def unified_profiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Packed unified profiles, tagging areas from the lookup refreshed with the current log."""
+def unified_profiles_daily(spark: SparkSession, tables_dir: str, areas_path: str | None = None) -> DataFrame:
+    """Packed unified profiles, tagging areas from the lookup refreshed with the current log.
+
+    The refreshed lookup is stored at ``areas_path``, by default in a new folder under the checkpoint folder.
+    """
     log = read_ad_log(spark, tables_dir)
     fresh = G.business_area_table(log, read_table(spark, tables_dir, "geocoder_responses"))
-    areas = G.refresh_area_lookup(fresh, read_table(spark, tables_dir, "business_areas"))
+    areas_path = areas_path or scratch_path(spark, "business-areas")
+    G.refresh_area_lookup(fresh, read_table(spark, tables_dir, "business_areas")).write.mode("errorifexists").parquet(areas_path)
+    areas = spark.read.parquet(areas_path)
     profiles = P.unified_user_profiles(log, _unified_taggers(spark, tables_dir, areas), I.identity_components(log))
     return P.pack_profiles(profiles, "unified_id")
 

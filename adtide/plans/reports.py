@@ -1,8 +1,8 @@
 """KPI report jobs over the ad log.
 
 Database-bound reports replace their table when given a JDBC URL; file-bound
-reports write JSON lines or text lines when given a path. All of them return
-the report rows.
+reports write JSON lines or text lines to a path, by default a new folder under
+the checkpoint folder. All of them return the report rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtide.operators import reports
 from adtide.plans import sqlparts as q
+from adtide.session import materialize, scratch_path
 from adtide.sources.dictionaries import app_dictionary
 from adtide.sources.sinks import report_text_lines, write_report_jdbc, write_report_json, write_report_text
 from adtide.sources.tables import read_ad_log, read_table
@@ -23,10 +24,9 @@ def _jdbc(report: DataFrame, url: str | None, table: str, properties: dict | Non
 
 
 def location_count_report(spark: SparkSession, tables_dir: str, json_path: str | None = None) -> DataFrame:
-    """Events per province and city; written as JSON lines when ``json_path`` is given."""
-    r = reports.location_counts(read_ad_log(spark, tables_dir))
-    if json_path:
-        write_report_json(r, json_path)
+    """Events per province and city, written as JSON lines to ``json_path``."""
+    r = materialize(reports.location_counts(read_ad_log(spark, tables_dir)), "location-counts")
+    write_report_json(r, json_path or scratch_path(spark, "location-counts-json"))
     return r
 
 
@@ -93,10 +93,9 @@ AD_PLATFORM_KPI_REPORT_SQL = (f"SELECT adplatformproviderid AS ad_platform_provi
 
 
 def location_kpi_report_cumulative(spark: SparkSession, tables_dir: str, text_path: str | None = None) -> DataFrame:
-    """Cumulative KPIs per province and city; written as one text file when ``text_path`` is given."""
-    r = reports.location_report(read_ad_log(spark, tables_dir), "cumulative")
-    if text_path:
-        write_report_text(r, text_path, ["provincename", "cityname"])
+    """Cumulative KPIs per province and city; written as one text file to ``text_path``."""
+    r = materialize(reports.location_report(read_ad_log(spark, tables_dir), "cumulative"), "location-report")
+    write_report_text(r, text_path or scratch_path(spark, "location-report-text"), ["provincename", "cityname"])
     return r
 
 
@@ -110,10 +109,9 @@ def _app_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_kpi_report(spark: SparkSession, tables_dir: str, text_path: str | None = None) -> DataFrame:
-    """Cumulative KPIs per app name (blank names from the dictionary); text file when ``text_path`` is given."""
-    r = _app_report(spark, tables_dir)
-    if text_path:
-        write_report_text(r, text_path, ["appname"])
+    """Cumulative KPIs per app name (blank names from the dictionary), written as one text file to ``text_path``."""
+    r = materialize(_app_report(spark, tables_dir), "app-report")
+    write_report_text(r, text_path or scratch_path(spark, "app-report-text"), ["appname"])
     return r
 
 

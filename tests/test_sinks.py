@@ -112,3 +112,18 @@ def test_app_dictionary_from_text_files_keeps_the_later_line(spark):
         f.write(" 免费\n免费\n免费\n的\n")
     words = {r.word for r in stop_word_set(read_stop_words(spark, os.path.join(folder, "stop.txt"))).collect()}
     assert words == {" 免费", "免费", "的"}
+
+
+def test_reports_are_written_without_a_path(spark, tiny):
+    import glob
+    from adtide.plans import profiles, reports
+    from adtide.session import checkpoint_root
+    root = checkpoint_root(spark).removeprefix("file:")
+    jobs = {"location-counts-json": reports.location_count_report, "location-report-text": reports.location_kpi_report_cumulative,
+            "app-report-text": reports.app_kpi_report, "business-areas": profiles.unified_profiles_daily}
+    for name, job in jobs.items():
+        before = set(glob.glob(f"{root}/{name}-*"))
+        rows = job(spark, tiny).count()
+        (new,) = set(glob.glob(f"{root}/{name}-*")) - before
+        written = spark.read.parquet(new) if name == "business-areas" else spark.read.text(new)
+        assert written.count() == rows or name == "business-areas" and written.count() > 0
