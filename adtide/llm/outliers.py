@@ -4,7 +4,8 @@ Every document gets five statistics on a scale where ordinary texts spread evenl
 For each language and source, a minimum-covariance-determinant estimate gives the
 centre and spread of its typical documents: starting from medians, each step keeps
 the ``SUPPORT`` share of rows nearest to the estimate and computes the next estimate
-from them, until no determinant falls any more. Documents whose Mahalanobis distance
+from them. A group keeps its estimate with the lowest determinant and is done when the
+next one is no lower. Documents whose Mahalanobis distance
 is beyond ``CUTOFF`` are rejected.
 
 A step sums moments per group and distance bin, so a group of any size shrinks to a
@@ -34,7 +35,8 @@ SUPPORT = 0.6
 CUTOFF, CHI2_MEDIAN = 25.74, 4.351
 #: Groups with fewer rows share one estimate per language, and languages with fewer share one for all.
 MIN_GROUP_ROWS = 200
-MAX_STEPS = 15
+#: A determinant has fallen if its logarithm is lower by this much.
+LEAST_FALL = 0.01
 
 WORD = re.compile(r"[^ \t-\r]+")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -146,15 +148,24 @@ def _next_estimate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return bins.groupBy("group").applyInPandas(concentrate, ESTIMATE)
 
 
+def _lower(now: DataFrame, after: DataFrame) -> DataFrame:
+    """Of both estimates of a group the one with the lower determinant; ``falls`` tells that it is the later one."""
+    both = now.alias("now").join(after.alias("after"), "group", "left")
+    falls = F.coalesce(F.col("after.log_det") < F.col("now.log_det") - LEAST_FALL, F.lit(False))
+    return both.select("group", *[F.when(falls, F.col(f"after.{c}")).otherwise(F.col(f"now.{c}")).alias(c)
+                                  for c in ("centre", "precision", "log_det", "scale")], falls.alias("falls"))
+
+
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """The last estimate of every ``group`` of ``rows``, whose statistics are in the array ``x``."""
-    now = materialize(_from_medians(rows), "outlier-estimates")
-    for _ in range(MAX_STEPS):
-        then, now = now, materialize(_next_estimate(rows, now), "outlier-estimates")
-        falls = now.alias("a").join(then.alias("b"), "group").where(F.abs(F.col("a.log_det") - F.col("b.log_det")) > 0.01)
-        if falls.isEmpty():
-            break
-    return now
+    """The estimate with the lowest determinant for every ``group`` of ``rows``, whose statistics are in the array ``x``.
+
+    Only groups whose determinant still falls take part in a step. It can't fall for ever, since the floors bound it.
+    """
+    medians = materialize(_from_medians(rows), "outlier-estimates")
+    best = materialize(_next_estimate(rows, medians).withColumn("falls", F.lit(True)), "outlier-estimates")
+    while not (falling := best.where("falls")).isEmpty():
+        best = materialize(_lower(best, _next_estimate(rows, falling)), "outlier-estimates")
+    return best.drop("falls")
 
 
 def quality_verdicts(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ other. Blocks are independent, so a search runs in all of them at once.
 
 A phrase starts from its rarest term in the whole corpus. Every position of it, less the
 term's offset in the phrase, is a candidate start; the lists of the next rarest terms,
-shifted likewise, thin these out. A phrase with a term that a block lacks costs nothing there.
+shifted likewise, thin these out. A phrase whose rarest term a block lacks costs nothing there.
 """
 
 from __future__ import annotations
@@ -153,15 +153,18 @@ def _search(docs: DataFrame, items: list[tuple[str | None, list[bytes]]], id_col
             phrases.setdefault(tuple(found[at:at + window]), set()).update([item] if item is not None else [])
     index = materialize(positional_index(docs, sorted({t for p in phrases for t in p}), id_col, text_col), "phrase-index")
     totals = {bytes(r.term): r.total for r in index.groupBy("term").agg(F.sum("n").alias("total")).collect()}
-    wanted = docs.sparkSession.sparkContext.broadcast([
-        (phrase, sorted(range(len(phrase)), key=lambda k: totals[phrase[k]]), names)
-        for phrase, names in phrases.items() if all(t in totals for t in phrase)])
+    by_rarest: dict[bytes, list[tuple]] = {}
+    for phrase, names in phrases.items():
+        if all(t in totals for t in phrase):
+            order = sorted(range(len(phrase)), key=lambda k: totals[phrase[k]])
+            by_rarest.setdefault(phrase[order[0]], []).append((phrase, order, names))
+    wanted = docs.sparkSession.sparkContext.broadcast(by_rarest)
 
     def search(table: pa.Table) -> pa.Table:
         block = Block(table.column("term").to_pylist(), table.column("positions").to_pylist())
         hits: dict[int, list[np.ndarray]] = {}
         items: dict[int, set[str]] = {}
-        for phrase, order, names in wanted.value:
+        for phrase, order, names in (p for term in block.lists for p in wanted.value.get(term, ())):
             at = block.phrase(phrase, order)
             for doc, start in zip(block.document(at).tolist(), at.tolist()):
                 hits.setdefault(doc, []).append(np.arange(start, start + len(phrase)) - block.starts[doc])
@@ -178,6 +181,29 @@ def _search(docs: DataFrame, items: list[tuple[str | None, list[bytes]]], id_col
         search, "block long, doc long, doc_id long, n_words long, hits array<int>, items array<string>")
 
 
+def near_matches(docs: DataFrame, searches: list[list[str]], distance: int, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """``(doc_id, search, position)``: where a search's first word has all its others within ``distance`` words.
+
+    ``search`` is the number of the search in ``searches``, and ``position`` that of the word in its document, both from 0.
+    Case does not matter. Documents without a match have no row; rows without an id are searched too. A search without
+    words finds nothing.
+    """
+    terms = [words(" ".join(s).encode()) for s in searches]
+    index = positional_index(docs, sorted({t for s in terms for t in s}), id_col, text_col)
+
+    def search(table: pa.Table) -> pa.Table:
+        block = Block(table.column("term").to_pylist(), table.column("positions").to_pylist())
+        found = [block.near(s, distance) if s else np.empty(0, np.int64) for s in terms]
+        at = np.concatenate([np.empty(0, np.int64), *found])
+        doc = block.document(at)
+        return pa.table({"doc_id": pa.array(block.ids[doc], mask=~block.known[doc]),
+                         "search": pa.array(np.repeat(np.arange(len(found), dtype=np.int32), list(map(len, found)))),
+                         "position": pa.array(at - block.starts[doc])})
+
+    return index.groupBy("block").applyInArrow(search, "doc_id long, search int, position long")
+
+
 def is_contaminated() -> Column:
     """Whether a row of ``contamination`` has at least ``CONTAMINATED_PERCENT`` of its words in benchmark windows."""
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= CONTAMINATED_PERCENT * F.col("n_words"))

@@ -1,16 +1,16 @@
 """Removes passages that an earlier document, or the same one further up, already holds.
 
-A chunk is a run of words of fixed length. Of every ``CHOICES`` chunks that start at
-neighbouring words, the one whose first 16 bytes have the smallest gear rolling hash is
-compared; so are the first and the last of a document. The choice depends on the words of
-these chunks alone, so two documents that share ``MIN_WORDS`` words in a row always share
-a compared chunk, whatever surrounds them. A chunk is known by its 64-bit digest, which two
-different chunks out of 10**12 share with a probability of about 5e-8 per chunk.
+A text is cut before the word whose first 16 bytes have the smallest gear rolling hash among
+``CHOICES`` neighbouring words. From each cut, a chunk runs to the first cut that is at least so
+many words on that ``MIN_WORDS`` shared words always hold a whole chunk; for 51 words these
+are 28. A document's start and end are cuts too. Cuts depend on the words around them alone, so words
+put in elsewhere change no other chunk. A chunk is known by its 64-bit digest, which two different chunks
+out of 10**12 share with a probability of about 5e-8 per chunk.
 
 Of equal chunks in several documents, the one in the document with the smallest
 id stays and the words of the others go. Within a document the first one stays, and later
-ones that do not overlap it go. Up to ``CHOICES`` - 1 words at either end of a
-repeated passage can stay.
+ones that do not overlap it go. A few words at either end of a repeated passage can stay:
+up to ``CHOICES`` - 1 before its first cut, and those after its last cut.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from adtide.llm.common import flat, map_batches, text_bytes
 from adtide.session import materialize
 
-#: Repeated passages of this many words are always found; some are from ``CHOICES`` - 1 words fewer on.
+#: Repeated passages of this many words are always found, and shorter ones if they hold a whole chunk.
 MIN_WORDS = 51
-#: One of so many neighbouring chunks is compared. More make fewer rows, but leave more words at a passage's ends.
-CHOICES = 8
+#: There is a cut among every so many neighbouring words. More make fewer chunks, but these must then be shorter.
+CHOICES = 6
+#: The 16 hashed bytes depend on up to so many words after the one that they start with.
+HASHED_WORDS = 8
 
 #: One random 16-bit number for each byte value; the seed fixes the chunks of stored digests.
 GEAR = np.random.default_rng(20240229).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -45,24 +47,32 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
+def least_words(min_words: int) -> tuple[int, int]:
+    """The least words of a chunk, and among how many words there is a cut, so that ``min_words`` shared words hold a whole chunk.
+
+    The first cut inside a passage is up to ``CHOICES`` - 1 words from its start, and the chunk's end as many further on than
+    it must be. All words that could be a cut before this end, their neighbours and the hashed bytes must lie in the passage.
+    """
+    length = min_words - 3 * (CHOICES - 1) - HASHED_WORDS
+    return (length, CHOICES) if length >= CHOICES else (min_words, 1)
+
+
 def chunks(text: bytes, min_words: int = MIN_WORDS) -> tuple[list[int], list[int], list[int]]:
     """Start, end and digest of each chunk; start and end are byte positions, with no space at the end."""
     data = np.frombuffer(text, np.uint8)
     word = np.concatenate(([False], ~IS_SPACE[data], [False]))
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    # The hashed bytes must lie inside the chunk, so with short chunks all are compared.
-    choices = CHOICES if min_words >= 2 * CHOICES else 1
-    length = min_words - choices + 1
-    n = len(starts) - length + 1
-    if n < 1:
+    length, choices = least_words(min_words)
+    n = len(starts)
+    if n < length:
         return [], [], []
-    begin = np.array([0, n - 1])
-    if n >= choices:
-        h = gear_hashes(data)[np.minimum(starts[:n] + 15, len(data) - 1)]
-        begin = np.append(begin, np.arange(n - choices + 1) + np.lib.stride_tricks.sliding_window_view(h, choices).argmin(1))
-    begin = np.unique(begin)
-    first, last = starts[begin].tolist(), ends[begin + length - 1].tolist()
+    h = gear_hashes(data)[np.minimum(starts + 15, len(data) - 1)]
+    lowest = np.arange(n - choices + 1) + np.lib.stride_tricks.sliding_window_view(h, choices).argmin(1)
+    cuts = np.unique(np.concatenate(([0], lowest, [n])))
+    stop = np.searchsorted(cuts, cuts + length)
+    whole = stop < len(cuts)
+    first, last = starts[cuts[whole]].tolist(), ends[cuts[stop[whole]] - 1].tolist()
     view = memoryview(text)
     return first, last, [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(first, last)]
 

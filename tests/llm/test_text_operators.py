@@ -105,6 +105,39 @@ def test_every_passage_of_51_words_shares_a_chunk():
         assert one & two
 
 
+def test_chunks_vary_and_resist_insertions():
+    rng = random.Random(6)
+    text = words(rng, 3000).split()
+    begin, end, digests = substring_dedup.chunks(" ".join(text).encode())
+    sizes = {len(" ".join(text).encode()[a:b].split()) for a, b in zip(begin, end)}
+    assert min(sizes) >= substring_dedup.least_words(51)[0] and max(sizes) < 51 and len(sizes) > 3
+    moved = substring_dedup.chunks(" ".join(["new", *text[:1500], "word", *text[1500:]]).encode())[2]
+    assert len(set(digests) - set(moved)) < 20
+
+
+def test_removed_passages_equal_those_of_a_plain_comparison(spark):
+    """No 51 words in a row stay that an earlier text holds, and only words go that lie in a chunk's length of such words."""
+    rng = random.Random(8)
+    shared = [words(rng, n) for n in (20, 51, 52, 60, 75, 120, 400)]
+    texts = ["\n".join(rng.choice([words(rng, rng.randint(1, 70)), rng.choice(shared)]) for _ in range(8)) for _ in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in substring_dedup.repeated_spans(docs).collect()}
+    left = {r.doc_id: r.text.split() for r in substring_dedup.remove_repeats(docs).collect()}
+
+    def runs(text, n):
+        return {tuple(text[k:k + n]) for k in range(len(text) - n + 1)}
+
+    short, earlier_short, earlier_long = substring_dedup.least_words(51)[0], set(), set()
+    for i, text in enumerate(texts):
+        assert not runs(left[i], 51) & earlier_long
+        own = Counter(tuple(text.split()[k:k + short]) for k in range(len(text.split()) - short + 1))
+        for s in spans.get(i, []):
+            gone = runs(text.encode()[s.start:s.stop].decode().split(), short)
+            assert all(run in earlier_short or own[run] > 1 for run in gone)
+        earlier_short |= runs(text.split(), short)
+        earlier_long |= runs(text.split(), 51)
+
+
 def test_near_links_connect_every_close_pair(spark, monkeypatch):
     rng = random.Random(2)
     values = [rng.getrandbits(64) for _ in range(60)]
@@ -179,12 +212,19 @@ def test_contamination_equals_a_scan(spark, monkeypatch):
         assert sorted((r.n_words, r.n_hit, r["items"]) for r in got) == sorted(expected)
 
 
-def test_proximity_search(spark):
-    docs = spark.createDataFrame([(0, "red a b blue"), (1, "red a b c d blue"), (2, "blue red")], "doc_id long, text string").coalesce(1)
-    rows = phrase_index.positional_index(docs, [b"red", b"blue"]).collect()
-    block = phrase_index.Block([bytes(r.term) for r in rows], [bytes(r.positions) for r in rows])
-    assert block.ids[block.document(block.near([b"red", b"blue"], 3))].tolist() == [0, 2]
-    assert len(block.near([b"red", b"green"], 3)) == 0
+def test_proximity_search_equals_a_scan(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "BLOCK_WORDS", 50)
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["red", "Blue", "green", "a", "b", "c"], k=rng.randint(0, 30))) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, None), (None, "red blue")], "doc_id long, text string").coalesce(2)
+    searches = [["red", "blue"], ["Green", "red", "blue"], ["blue"], ["red", "absent"], []]
+    expected = []
+    for doc, text in [*enumerate(texts), (None, "red blue")]:
+        w = text.lower().split()
+        for k, (first, *others) in enumerate([t.lower() for t in s] for s in searches[:4]):
+            expected += [(doc, k, at) for at, x in enumerate(w) if x == first and all(o in w[max(0, at - 2):at + 3] for o in others)]
+    got = [tuple(r) for r in phrase_index.near_matches(docs, searches, 2).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
 
 
 def test_checksums_and_record_files(spark, odd, tmp_path):
@@ -256,6 +296,23 @@ def test_quality_counts_and_outliers(spark):
     assert all(got[i].base_failed and not got[i].kept for i in (2000, 2001, 2002))
 
 
+def test_robust_estimates_equal_plain_concentration_steps(spark):
+    """Two groups, one with a third of its rows far away; each plain step takes exactly the nearest share of the rows."""
+    rng = np.random.default_rng(3)
+    spread = np.array([1.5, 0.5, 1.0, 1.2, 0.3])
+    groups = {"even": rng.normal(0, spread, (900, 5)), "mixed": np.concatenate([rng.normal(1, spread, (600, 5)), rng.normal(9, spread, (300, 5))])}
+    rows = spark.createDataFrame([(g, x.tolist()) for g, xs in groups.items() for x in xs], "group string, x array<double>")
+    found = {r.group: r for r in outliers.robust_estimates(rows).collect()}
+    for group, x in groups.items():
+        centre, cov = np.median(x, 0), np.diag(np.square((np.quantile(x, 0.75, 0) - np.quantile(x, 0.25, 0)) / 1.349)) + outliers.FLOOR
+        for _ in range(100):
+            away = x - centre
+            near = x[np.argsort(np.einsum("ni,ij,nj->n", away, np.linalg.inv(cov), away))[:int(outliers.SUPPORT * len(x))]]
+            centre, cov = near.mean(0), np.cov(near.T, bias=True) + outliers.FLOOR
+        assert np.abs((found[group].centre - centre) / spread).max() < 0.2
+        assert abs(found[group].log_det - np.linalg.slogdet(cov)[1]) < 0.4
+
+
 def test_each_statistic_rejects_a_text_by_itself(spark):
     rng = random.Random(7)
     passage = words(rng, 49)
