@@ -1,9 +1,9 @@
 """Removes passages that an earlier document, or the same one further up, already holds.
 
-A text is cut before the word whose first 16 bytes have the smallest gear rolling hash among
+A text is cut before the word whose first 8 bytes have the smallest gear rolling hash among
 ``CHOICES`` neighbouring words. From each cut, a chunk runs to the first cut that is at least so
 many words on that ``MIN_WORDS`` shared words always hold a whole chunk; for 51 words these
-are 28. A document's start and end are cuts too. Cuts depend on the words around them alone, so words
+are 38. A document's start and end are cuts too. Cuts depend on the words around them alone, so words
 put in elsewhere change no other chunk. A chunk is known by its 64-bit digest, which two different chunks
 out of 10**12 share with a probability of about 5e-8 per chunk.
 
@@ -29,9 +29,9 @@ from adtide.session import materialize
 #: Repeated passages of this many words are always found, and shorter ones if they hold a whole chunk.
 MIN_WORDS = 51
 #: There is a cut among every so many neighbouring words. More make fewer chunks, but these must then be shorter.
-CHOICES = 6
-#: The 16 hashed bytes depend on up to so many words after the one that they start with.
-HASHED_WORDS = 8
+CHOICES = 4
+#: The 8 hashed bytes depend on up to so many words after the one that they start with.
+HASHED_WORDS = 4
 
 #: One random 16-bit number for each byte value; the seed fixes the chunks of stored digests.
 GEAR = np.random.default_rng(20240229).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -40,9 +40,9 @@ SPACES = re.compile(rb"[ \t-\r]*")
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At each byte, the gear hash ``h = 2 * h + GEAR[byte]`` in 16 bits, so over the last 16 bytes."""
+    """At each byte, the gear hash ``h = 2 * h + GEAR[byte]`` over the last 8 bytes, in 16 bits."""
     h = GEAR[data]
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4):
         h[step:] = h[step:] + (h[:-step] << np.uint16(step))
     return h
 
@@ -67,7 +67,7 @@ def chunks(text: bytes, min_words: int = MIN_WORDS) -> tuple[list[int], list[int
     n = len(starts)
     if n < length:
         return [], [], []
-    h = gear_hashes(data)[np.minimum(starts + 15, len(data) - 1)]
+    h = gear_hashes(data)[np.minimum(starts + 7, len(data) - 1)]
     lowest = np.arange(n - choices + 1) + np.lib.stride_tricks.sliding_window_view(h, choices).argmin(1)
     cuts = np.unique(np.concatenate(([0], lowest, [n])))
     stop = np.searchsorted(cuts, cuts + length)
