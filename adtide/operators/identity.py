@@ -116,21 +116,38 @@ def identity_cluster_sizes(components: DataFrame) -> DataFrame:
                                      F.sum("size").cast("long").alias("ids"))
 
 
-def update_components(mapping: DataFrame, new_edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Folds new links into a stored ``(id, unified_id)`` mapping.
+def fold_links(known: DataFrame, moves: DataFrame, new_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that new ``(src, dst)`` links add to a mapping kept as labels.
 
-    Only components touched by the new links are re-resolved: their stored
-    members are linked to their old label, the new links are added, and the
-    components of that subgraph replace them. Untouched rows pass through.
+    ``known`` has each ID with the label that it got first, ``(id, label)``; ``moves`` has what labels have become since,
+    ``(label, unified_id)``. Links are resolved between current labels, so the size of the identities they touch does not matter.
+    Returns the new IDs as rows of ``known``, and new or changed rows of ``moves``. A label stays the smallest ID of its identity.
     """
-    new = new_edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    touched_ids = new.select(F.col("src").alias("id")).unionByName(new.select(F.col("dst").alias("id"))).distinct()
-    touched_labels = mapping.join(touched_ids, "id", "inner").select("unified_id").distinct()
-    affected = mapping.join(touched_labels, "unified_id", "left_semi")
-    sub_edges = affected.select(F.col("id").alias("src"), F.col("unified_id").alias("dst")).unionByName(new)
-    resolved = connected_components(sub_edges)
-    untouched = mapping.join(touched_labels, "unified_id", "left_anti").select("id", "unified_id")
-    return untouched.unionByName(resolved)
+    links = materialize(new_edges.select("src", "dst"), "new-links")
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    ends = materialize(ends.join(known, "id", "left").join(moves, "label", "left").select(
+        "id", F.coalesce("unified_id", "label", "id").alias("node"), F.col("label").isNull().alias("new")), "link-ends")
+    src, dst = (ends.select(F.col("id").alias(c), F.col("node").alias(f"{c}_node")) for c in ("src", "dst"))
+    lifted = links.join(src, "src").join(dst, "dst").select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")).distinct()
+    found = materialize(connected_components(lifted), "joined-labels")
+    fresh = ends.where("new").select("id")
+    changed = found.where("id != unified_id").join(fresh, "id", "left_anti").select(F.col("id").alias("label"), "unified_id")
+    now = changed.select(F.col("label").alias("unified_id"), F.col("unified_id").alias("now"))
+    earlier = moves.join(now, "unified_id").select("label", F.col("now").alias("unified_id"))
+    return fresh.join(found, "id").select("id", F.col("unified_id").alias("label")), changed.unionByName(earlier)
+
+
+def current_identities(known: DataFrame, moves: DataFrame) -> DataFrame:
+    """``(id, unified_id)`` for the two tables of :func:`fold_links`."""
+    return known.join(moves, "label", "left").select("id", F.coalesce("unified_id", "label").alias("unified_id"))
+
+
+def update_components(mapping: DataFrame, new_edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Folds new links into an ``(id, unified_id)`` mapping; see :func:`fold_links`."""
+    known = mapping.select("id", F.col("unified_id").alias("label"))
+    unmoved = mapping.sparkSession.createDataFrame([], "label string, unified_id string")
+    new, moves = fold_links(known, unmoved, new_edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")))
+    return current_identities(known.unionByName(new), moves)
 
 
 def keep_keys(present: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from adtide.plans import sqlparts as q
 from adtide.schema import ID_COLUMNS
 from adtide.session import scratch_path
 from adtide.sources.tables import read_ad_log
+from adtide.streaming.sinks import IdentityStore
 
 INCREMENTAL_SPLIT_DATE = "2026-11-05"
 
@@ -116,21 +117,17 @@ def identity_components_incremental(spark: SparkSession, tables_dir: str, store_
                                     split_date: str = INCREMENTAL_SPLIT_DATE) -> DataFrame:
     """Resolves the log rows validly dated before ``split_date``, stores the mapping, then folds in the rest.
 
-    The stored mapping lives at ``store_path`` (a new folder under the
-    checkpoint folder when not given); the final mapping is written beside it
-    and returned.
+    The mapping is stored at ``store_path``, by default a new folder under the checkpoint folder. The second step adds new
+    IDs and changed labels to it.
     """
     log = read_ad_log(spark, tables_dir)
     # Only well-formed dates can be early; empty and malformed ones go with the later rows.
     early = F.coalesce(request_time(F.col("requestdate")).isNotNull() & (F.col("requestdate") < F.lit(split_date)),
                        F.lit(False))
-    base = store_path or scratch_path(spark, "identity-mapping")
-    first = I.identity_components(log.where(early))
-    first.write.mode("errorifexists").parquet(f"{base}/v1")
-    stored = spark.read.parquet(f"{base}/v1")
-    updated = I.update_components(stored, I.identity_edges(log.where(~early)))
-    updated.write.mode("errorifexists").parquet(f"{base}/v2")
-    return spark.read.parquet(f"{base}/v2")
+    store = IdentityStore(store_path or scratch_path(spark, "identity-mapping"))
+    store(log.where(early), 0)
+    store(log.where(~early), 1)
+    return store.read(spark)
 
 
 def stable_identity_keys(spark: SparkSession, tables_dir: str, folder: str | None = None,

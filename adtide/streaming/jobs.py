@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtide.functions.kpi import billable_win, kpi_aggs, money_sum
 from adtide.functions.time import request_day, request_hour, request_time
-from adtide.operators import identity as I
 from adtide.operators.tags import Tagger, event_tags
 from adtide.operators.identity import with_primary_user
-from adtide.schema import AD_LOG_SCHEMA
-from adtide.streaming.sinks import AppendSink, ChangelogSink, latest_version
+from adtide.schema import AD_LOG_SCHEMA, ID_COLUMNS
+from adtide.streaming.sinks import AppendSink, ChangelogSink, IdentityStore
 
 
 def ad_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,35 +85,8 @@ def start_append(df: DataFrame, output: str, checkpoint: str,
     return _start(df, sink, checkpoint, "append", available_now), sink
 
 
-class IdentityUpdater:
-    """``foreachBatch`` step folding each micro-batch's ID links into a versioned mapping table.
-
-    Version ``v=<batch>`` is written from the latest committed version before
-    it, so a replayed batch rebuilds the same version.
-    """
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        edges = I.identity_edges(batch)
-        prev = latest_version(spark, self.path, batch_id)
-        if prev is None:
-            mapping = I.connected_components(edges)
-        else:
-            mapping = I.update_components(spark.read.parquet(f"{self.path}/v={prev}"), edges)
-        mapping.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        v = latest_version(spark, self.path, 1 << 62)
-        if v is None:
-            return spark.createDataFrame([], "id string, unified_id string")
-        return spark.read.parquet(f"{self.path}/v={v}")
-
-
 def start_identity(stream: DataFrame, output: str, checkpoint: str,
-                   available_now: bool = True) -> tuple[StreamingQuery, IdentityUpdater]:
-    updater = IdentityUpdater(output)
-    ids = stream.select(*[c for c, _ in I.ID_COLUMNS])
-    return _start(ids, updater, checkpoint, "append", available_now), updater
+                   available_now: bool = True) -> tuple[StreamingQuery, IdentityStore]:
+    store = IdentityStore(output)
+    ids = stream.select(*[c for c, _ in ID_COLUMNS])
+    return _start(ids, store, checkpoint, "append", available_now), store

@@ -9,7 +9,9 @@ import pytest
 
 from adtide.plans import activity, identity, profiles, reports
 from adtide.plans import streaming as S
+from adtide.streaming import sinks
 from tests.conftest import assert_same_rows, rows_of_spark
+from tests.test_golden import make_log
 
 PARTS = 6
 
@@ -52,6 +54,38 @@ def test_stream_equals_batch(spark, sf001, log_parts, stream_job, batch_job):
     assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
 
 
+def test_merged_changelog_after_a_restart(spark, sf001, log_parts, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    got = _run_in_two_stages(spark, sf001, log_parts, S.streaming_location_kpis)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(reports.location_kpi_report(spark, sf001).select(*got.columns)))
+
+
+def test_a_repeated_batch_does_not_change_a_merged_changelog(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    sink = sinks.ChangelogSink(str(tmp_path / "log"), ["k"])
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("a", 4), ("c", 4)], [("b", 5)]]
+    for at in [0, 1, 1, 2, 3, 3, 4]:
+        sink(spark.createDataFrame(batches[at], "k string, n int"), at)
+    assert sorted(map(tuple, sink.read(spark).collect())) == [("a", 4), ("b", 5), ("c", 4)]
+    assert sorted(map(tuple, sink.read(spark, before=3).collect())) == [("a", 2), ("b", 1), ("c", 3)]
+    # Batches that a merged table covers are no longer read, so a row put there does not appear.
+    spark.createDataFrame([("late", 9)], "k string, n int").write.mode("overwrite").parquet(f"{sink.path}/_batch=0")
+    assert sink.read(spark).count() == 3
+
+
+def test_links_to_a_large_identity_do_not_write_its_members_again(spark, tmp_path):
+    # Made-up devices: 200 share a placeholder; then one more joins them, and a smaller ID takes over the label.
+    store = sinks.IdentityStore(str(tmp_path / "ids"))
+    first = [{"imei": "000", "mac": f"m{i}"} for i in range(200)] + [{"imei": "9", "mac": "apart"}]
+    later = [{"imei": "000", "idfa": "new"}, {"imei": "9", "mac": "m7"}, {"imei": "8", "mac": "apart"}, {"imei": "-", "mac": "m3"}]
+    last = [{"imei": "!", "idfa": "new"}]
+    for at, rows in [(0, first), (1, later), (1, later), (2, last)]:
+        store(make_log(spark, rows), at)
+    assert_same_rows(rows_of_spark(store.read(spark)), rows_of_spark(identity.I.identity_components(make_log(spark, first + later + last))))
+    written = spark.read.parquet(store.ids.path).where("_batch > 0").count() + spark.read.parquet(store.moves.path).count()
+    assert written < 12
+
+
 def test_stream_session_funnel(spark, sf001, log_parts):
     got = _run_in_two_stages(spark, sf001, log_parts, S.streaming_session_funnel)
     log = spark.read.parquet(f"{sf001}/ad_log.parquet")
@@ -70,7 +104,6 @@ def test_watermarked_hours_are_final_and_complete(spark, sf001, log_parts):
 
 
 def test_watermark_drops_rows_arriving_after_their_hour_closed(spark, sf001):
-    from tests.test_golden import make_log
     src = tempfile.mkdtemp(prefix="adtide-late-src-")
     work = tempfile.mkdtemp(prefix="adtide-late-work-")
     req = {"requestmode": 1, "processnode": 1}
