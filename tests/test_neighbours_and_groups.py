@@ -96,3 +96,12 @@ def test_sets_joined_by_one_row_come_apart(spark):
     got = {r.id: r.person_id for r in identity.split_merged_identities(make_log(spark, rows)).collect()}
     sets = [{got[p + row[c]] for c, p in ID_COLUMNS if c in row} for row in (first, second, others[0])]
     assert [len(s) for s in sets] == [1, 1, 1] and len(set.union(*sets)) == 3
+
+
+def test_rounds_pass_on_numbers_instead_of_ids(spark, monkeypatch):
+    kept, write = defaultdict(set), identity.materialize
+    monkeypatch.setattr(identity, "materialize", lambda rows, name: kept[name].update(t for _, t in rows.dtypes) or write(rows, name))
+    names = [c for c, _ in ID_COLUMNS]
+    rows = identity.split_merged_identities(make_log(spark, [dict(zip(names[:3], "abc"))] * 3 + [{names[5]: "alone"}])).collect()
+    assert len(rows) == 4 and len({r.person_id for r in rows}) == 2
+    assert kept["votes"] == kept["labels"] == {"bigint"}
