@@ -8,7 +8,7 @@ fixes written with different precision share one lookup entry.
 
 from __future__ import annotations
 
-from itertools import product
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ JSONP_PREFIX = "renderReverse&&renderReverse("
 
 SERVICE_BOX = (BOX_LAT, BOX_LONG)
 EARTH_KM = 6371.0
-#: Sides of the cubes in which neighbours are looked for, in earth radii: from about 400 m up to all of the earth.
-NEAR_SIDES = [2.0 ** -14, 2.0 ** -11, 2.0 ** -8, 2.0 ** -5, 2.0 ** -2, 2.0]
+#: Characters of a map cell's geohash.
+CELL_LENGTH = 8
 
 
 def in_box(lat_d, lon_d, box=SERVICE_BOX):
@@ -141,44 +141,61 @@ def named_areas(areas: DataFrame) -> DataFrame:
     return areas.where(not_blank("business_area")).groupBy("geohash").agg(F.max("business_area").alias("business_area"))
 
 
-def _on_sphere(cells: DataFrame) -> DataFrame:
-    """Adds the centre of ``geohash`` as ``lat`` and ``lon`` in radians and as a point ``xyz`` on the unit sphere."""
-    lat, lon = cell_centre(F.col("geohash"))
-    cells = cells.withColumns({"lat": F.radians(lat), "lon": F.radians(lon)})
-    return cells.withColumn("xyz", F.array(F.cos("lat") * F.cos("lon"), F.cos("lat") * F.sin("lon"), F.sin("lat")))
+def _areas_of(cells: DataFrame, length: int, side: str) -> DataFrame:
+    """The map areas of ``length`` characters that hold ``cells``: ``side``, and its middle as a struct ``side_at`` in radians."""
+    areas = cells.select(F.substring("geohash", 1, length).alias(side)).distinct()
+    # The cell whose lower corner is the middle of an area continues its name with s0000...
+    lat, lon = cell_centre(F.rpad(side, CELL_LENGTH, "s" + "0" * CELL_LENGTH))
+    return areas.withColumn(f"{side}_at", F.struct(F.radians(lat).alias("lat"), F.radians(lon).alias("lon")))
 
 
-def nearest_cells(cells: DataFrame, known: DataFrame, sides: list[float] = NEAR_SIDES) -> DataFrame:
+def _spread(length: int) -> float:
+    """No two cells in an area of ``length`` characters are further apart, in radians; with room for its middle being that of a cell."""
+    def across(n: int) -> float:
+        return math.hypot(math.pi / 2 ** (5 * n // 2), 2 * math.pi / 2 ** ((5 * n + 1) // 2))
+    return across(length) + across(CELL_LENGTH)
+
+
+def _arc(a: str, b: str) -> Column:
+    """Great-circle distance of two points in radians."""
+    h = F.pow(F.sin((F.col(f"{a}.lat") - F.col(f"{b}.lat")) / 2), 2) + F.cos(f"{a}.lat") * F.cos(f"{b}.lat") * F.pow(F.sin((F.col(f"{a}.lon") - F.col(f"{b}.lon")) / 2), 2)
+    return 2 * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def _keep_nearest(pairs: DataFrame, asker: str, by: list[str], slack: float) -> DataFrame:
+    """The pairs whose ``held`` area is at most ``slack`` further from ``asker`` than the nearest one.
+
+    With the spreads of both areas as ``slack``, the nearest known cell of every cell of ``asker`` stays in a pair.
+    """
+    pairs = pairs.withColumn("arc", _arc(f"{asker}_at", "held_at"))
+    return pairs.withColumn("least", F.min("arc").over(Window.partitionBy(*by))).where(F.col("arc") <= F.col("least") + slack).drop("arc", "least")
+
+
+def nearest_cells(cells: DataFrame, known: DataFrame) -> DataFrame:
     """For each distinct ``geohash`` of ``cells``, the nearest one of ``known`` (``geohash``, ``business_area``) and its distance in km.
 
     Distances are great-circle distances between centres. Those that are equal to the millimetre tie, and the smallest cell wins.
-    Without known cells, the other columns are null.
+    Without known cells, or where ``geohash`` is no cell, the other columns are null.
 
-    Space is cut into cubes, which know neither poles nor a date line. A cell looks for known ones in its own cube and those around it.
-    What lies outside of these is at least a cube's side away, so a nearer find is final. The others look again in larger cubes.
+    The first characters of a cell name the larger area around it. Whole areas of cells look for areas with known cells first, and
+    keep those that may hold the nearest one of any of their cells. Only these are looked at again, one character finer, down to
+    single cells. So a cell meets few known ones, however many there are and however far away.
     """
-    known = materialize(_on_sphere(known.where(is_geohash(F.col("geohash"))).select(F.col("geohash"), "business_area")), "known-cells")
-    left = materialize(_on_sphere(cells.select("geohash").where("geohash is not null").distinct()), "cells-without-area")
-    a = F.pow(F.sin((F.col("lat") - F.col("near.lat")) / 2), 2) + F.cos("lat") * F.cos("near.lat") * F.pow(F.sin((F.col("lon") - F.col("near.lon")) / 2), 2)
-    distance = 2 * EARTH_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
-    found = None
-    for side in sides:
-        def cube(xyz: Column, by: tuple[int, ...] = (0, 0, 0)) -> Column:
-            return F.array(*[F.floor(xyz[i] / side) + by[i] for i in range(3)])
-
-        around = F.explode(F.array(*[cube(F.col("xyz"), by) for by in product((-1, 0, 1), repeat=3)]))
-        asked = left.withColumn("cube", around)
-        held = known.select(cube(F.col("xyz")).alias("cube"), F.struct("geohash", "lat", "lon", "business_area").alias("near"))
-        best = asked.join(held, "cube").groupBy("geohash").agg(
-            F.min(F.struct(F.round(distance * 1e6).alias("mm"), F.col("near.geohash").alias("nearest_geohash"), F.col("near.business_area").alias("business_area"),
-                           distance.alias("distance_km"))).alias("best"))
-        # A chord is shorter than its arc: an arc of this length has a chord of at most one side, with room for ties.
-        sure = F.lit(True) if side >= 2 else F.col("best.distance_km") < side * EARTH_KM - 1e-5
-        best = materialize(best.where(sure), "nearest-cells")
-        found = best if found is None else found.unionByName(best)
-        left = materialize(left.join(best, "geohash", "left_anti"), "cells-without-area")
-    return found.select("geohash", "best.nearest_geohash", "best.business_area", "best.distance_km").unionByName(
-        left.select("geohash", *[F.lit(None).cast(t).alias(c) for c, t in (("nearest_geohash", "string"), ("business_area", "string"), ("distance_km", "double"))]))
+    known = materialize(known.where(is_geohash(F.col("geohash"))).select("geohash", "business_area"), "known-cells")
+    cells = materialize(cells.select("geohash").where("geohash is not null").distinct(), "cells-without-area")
+    asking = cells.where(is_geohash(F.col("geohash")))
+    near = _areas_of(asking, 1, "asker").withColumn("around", F.lit(""))
+    for length in range(1, CELL_LENGTH):
+        held = _areas_of(known, length, "held").withColumn("around", F.substring("held", 1, length - 1))
+        pairs = _keep_nearest(near.join(held, "around").drop("around"), "asker", ["asker"], 2 * _spread(length))
+        finer = _areas_of(asking, length + 1, "finer").withColumn("asker", F.substring("finer", 1, length))
+        pairs = _keep_nearest(pairs.drop("asker_at").join(finer, "asker"), "finer", ["asker", "finer"], _spread(length + 1) + _spread(length))
+        near = pairs.select(F.col("finer").alias("asker"), F.col("finer_at").alias("asker_at"), F.col("held").alias("around"))
+    held = _areas_of(known, CELL_LENGTH, "held").join(known.withColumnRenamed("geohash", "held"), "held")
+    pairs = near.join(held.withColumn("around", F.substring("held", 1, CELL_LENGTH - 1)), "around").withColumn("km", EARTH_KM * _arc("asker_at", "held_at"))
+    best = pairs.groupBy(F.col("asker").alias("geohash")).agg(F.min(F.struct(
+        F.round(F.col("km") * 1e6).alias("mm"), F.col("held").alias("nearest_geohash"), "business_area", F.col("km").alias("distance_km"))).alias("best"))
+    return cells.join(best, "geohash", "left").select("geohash", "best.nearest_geohash", "best.business_area", "best.distance_km")
 
 
 def nearest_business_areas(log: DataFrame, areas: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from adtide.functions.geohash import ALPHABET
@@ -54,6 +55,25 @@ def test_nearest_cells_at_any_distance_and_across_the_date_line(spark):
     assert [tuple(r) for r in none.collect()] == [(cells[0], None, None, None)]
 
 
+def test_cells_meet_few_known_ones_however_far(spark, monkeypatch):
+    """Comparing every cell with every known one would take 3.2 million distances."""
+    rng = random.Random(7)
+    cell = lambda start: start + "".join(rng.choices(ALPHABET, k=8 - len(start)))
+    known, cells = {cell("wx4") for _ in range(8000)}, {cell(s) for s in ("6e", "wx5") for _ in range(200)}
+    computed = spark.sparkContext.accumulator(0)
+
+    @geo.F.pandas_udf("double")
+    def counted_asin(x: pd.Series) -> pd.Series:
+        computed.add(len(x))
+        return np.arcsin(x)
+
+    monkeypatch.setattr(geo.F, "asin", counted_asin)
+    rows = geo.nearest_cells(spark.createDataFrame([(c,) for c in cells], "geohash string"), spark.createDataFrame([(k, k) for k in known], "geohash string, business_area string")).collect()
+    assert len(rows) == len(cells)
+    assert_nearest(rows, {k: centre(k) for k in known})
+    assert computed.value < len(cells) * len(known) / 5
+
+
 def test_nearest_areas_of_the_log(spark, sf001):
     areas = {r.geohash: centre(r.geohash) for r in spark.read.parquet(f"{sf001}/business_areas.parquet").collect() if r.business_area.strip()}
     rows = geo_jobs.nearest_business_areas(spark, sf001).collect()
