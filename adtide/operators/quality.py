log_column_profile: unpivot with Spark's own operator and test only distinct values for blanks

Symptom: the profile spent its CPU time on single cells, 85 for each log row.
Evidence: nearly all of it, 25 of 28.5 CPU seconds over 298,202 rows, was in the first stage, which built an array of structs for each row and tested every cell for white space before values were summed.
Fix: unpivot() turns columns into rows without objects, and blanks are looked for after equal values were summed.
Effect: at 1 GB of input CPU 596 -> 306 s, shuffle 0.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2941 -> 1435 s, shuffle 5.07 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 92 -> 46 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 502 -> 351 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,34 +10,28 @@ from adtide.functions.text import is_blank
 
 
 def _value_text(field: T.StructField):
-    """A text form that is equal exactly when the values are equal as Spark compares them."""
+    """A text form that is equal exactly when the values are equal as Spark compares them; zero is "0" in every number column."""
     c = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
         return c
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        # -0.0 equals 0.0 and NaN equals NaN in Spark's grouping; give them one text each.
-        return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
-    return c.cast("string")
+    # -0.0 equals 0.0 and NaN equals NaN in Spark's grouping; casts give NaN one text, but not zero.
+    return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: null count, blank (string) or zero (number) count, distinct non-null values.
 
-    Each row is unpivoted to ``(column, value, flags)`` in one pass; a partial
-    aggregation on ``(column, value)`` keeps the shuffle to the distinct values
-    per task, and a second aggregation per column sums the counts.
+    Each row is unpivoted to ``(column, value)`` in one pass; a partial
+    aggregation keeps the shuffle to the distinct values per task, and a second
+    aggregation per column sums the counts. Only distinct values are tested for
+    blanks.
     """
-    fields = df.schema.fields
-    entries = []
-    for f in fields:
-        c = F.col(f.name)
-        blank = (c.isNotNull() & is_blank(c)) if isinstance(f.dataType, T.StringType) else F.coalesce(c == 0, F.lit(False))
-        entries.append(F.struct(F.lit(f.name).alias("column_name"), _value_text(f).alias("value"),
-                                blank.alias("blank")))
-    cells = df.select(F.inline(F.array(*entries)))
-    per_value = cells.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("blank").alias("b"))
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    cells = df.select(*[_value_text(f).alias(f.name) for f in df.schema.fields]).unpivot([], df.columns, "column_name", "value")
+    per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value, n = F.col("value"), F.col("n")
+    blank = value.isNotNull() & F.when(F.col("column_name").isin(texts), is_blank(value)).otherwise(value == "0")
     return per_value.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_count"),
-        F.sum("b").cast("long").alias("blank_count"),
+        F.sum(F.when(value.isNull(), n).otherwise(0)).cast("long").alias("null_count"),
+        F.sum(F.when(blank, n).otherwise(0)).cast("long").alias("blank_count"),
         F.count("value").alias("distinct_count"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtide.functions.kpi import kpi_merge_aggs, kpi_partial_aggs, money_sum
-from adtide.operators import geo, identity
+from adtide.operators import geo, identity, quality
 from adtide.operators.components import connected_components
 from adtide.schema import ID_COLUMNS
 
@@ -28,6 +28,14 @@ def test_partial_sums_keep_every_price(spark):
     assert row.dsp_consume == pytest.approx(1e20) and row.dsp_cost == 0.004
 
 
+def test_profile_tells_blanks_from_zeros(spark):
+    rows = [("0", 0, 0.0), ("", 7, -0.0), ("\u3000\t", 0, math.nan), ("\u00a0", None, math.nan), (None, 7, 1e-300), ("0", -1, None)]
+    log = spark.createDataFrame(rows * 2, "name string, whole int, price double")
+    got = {r.column_name: (r.null_count, r.blank_count, r.distinct_count) for r in quality.column_profile(log).collect()}
+    assert got == {"name": (2, 4, 4), "whole": (2, 4, 3), "price": (2, 4, 3)}
+    assert quality.column_profile(log.limit(0)).count() == 0
+
+
 def test_components_with_a_hub_and_lone_nodes(spark):
     links = spark.range(1, 5000).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
     rows = connected_components(links.unionByName(spark.createDataFrame([(9000, 9001), (9002, 9002)], "a long, b long")), "a", "b")

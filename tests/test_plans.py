@@ -65,3 +65,9 @@ def test_log_is_aggregated_before_rows_are_joined_or_multiplied(spark, sf001, jo
 
 def test_spend_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(iswin,1)" in formatted(activity.advertiser_daily_spend(spark, sf001))
+
+
+def test_profile_sums_values_before_it_looks_for_blanks(spark, sf001):
+    lines = plan_text(ingest.log_column_profile(spark, sf001)).splitlines()
+    summed = max(i for i, line in enumerate(lines) if "HashAggregate" in line)
+    assert not any("RLIKE" in line or "Generate" in line for line in lines[summed + 1:])
